@@ -1,0 +1,21 @@
+-- Container contents rolled up per file year and cargo: codes in line order
+-- (empty code as null), count, and the strict weight sum.
+WITH i AS (
+  SELECT source_year, IDCarga, line_no,
+         CASE WHEN CDMercadoriaConteinerizada <> '' THEN CDMercadoriaConteinerizada END AS code,
+         regexp_replace(VLPesoCargaConteinerizada, '^\s+|\s+$', '', 'g') AS w_txt
+  FROM container_items
+  WHERE IDCarga IS NOT NULL
+), p AS (
+  SELECT *,
+         CASE WHEN w_txt = '' OR w_txt IN ('NA','N/A','n/a','NULL','null','NaN','nan','None','<NA>','#N/A') THEN NULL
+              WHEN regexp_full_match(replace(w_txt, ',', '.'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(replace(w_txt, ',', '.') AS DECIMAL(24,6)) END AS w
+  FROM i
+)
+SELECT source_year, IDCarga,
+       list(code ORDER BY line_no, code) AS codes,
+       CAST(count(*) AS INTEGER) AS n_items,
+       CASE WHEN count(w) = count(*) THEN CAST(sum(w) AS DECIMAL(24,6)) END AS weight
+FROM p
+GROUP BY source_year, IDCarga
