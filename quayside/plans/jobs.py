@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from quayside.functions.calendar import month_number
 from quayside.functions.locations import ascii_equals_ignore_case
 from quayside.functions.measures import is_unparseable, parse_decimal_comma
-from quayside.operators import facts, reports
+from quayside.operators import audits, dimensions, facts, reports
+from quayside.plans import checks
 from quayside.sources.tables import PortTables
 
 
@@ -190,3 +191,122 @@ def month_number_job(spark: SparkSession, base_dir: str) -> DataFrame:
     berthings = PortTables(spark, base_dir).berthings
     return (berthings.groupBy("Mes").agg(F.count(F.lit(1)).alias("rows"))
             .select("Mes", month_number("Mes").alias("month"), "rows"))
+
+
+# -- audits ----------------------------------------------------------------------
+
+def _measure_tables(t: PortTables) -> dict[str, DataFrame]:
+    return {"berthing_times": t.berthing_times, "cargo": t.cargo,
+            "container_items": t.container_items}
+
+
+def measure_parse_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Present, missing and unparseable counts of every decimal-comma measure column."""
+    return audits.measure_parse_audit(_measure_tables(PortTables(spark, base_dir)))
+
+
+def orphan_cargo(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cargo rows with no berthing in their yearly file, with the reason."""
+    t = PortTables(spark, base_dir)
+    return audits.orphan_cargo(t.cargo, t.berthings)
+
+
+def orphan_durations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Duration rows with no berthing in their yearly file, with the reason."""
+    t = PortTables(spark, base_dir)
+    return audits.orphan_durations(t.berthing_times, t.berthings)
+
+
+def orphan_container_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Container item rows with no cargo in their yearly file, with the reason."""
+    t = PortTables(spark, base_dir)
+    return audits.orphan_container_items(t.container_items, t.cargo)
+
+
+def cross_year_id_reuse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Berthing ids that recur in several yearly files."""
+    return audits.cross_year_id_reuse(PortTables(spark, base_dir).berthings)
+
+
+def duplicate_row_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact repeated rows of the four delivered datasets."""
+    t = PortTables(spark, base_dir)
+    return audits.duplicate_row_audit({"berthings": t.berthings,
+                                       "berthing_times": t.berthing_times,
+                                       "cargo": t.cargo, "container_items": t.container_items})
+
+
+def dedupe_source_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Berthings with exact repeats removed."""
+    return audits.dedupe_rows(PortTables(spark, base_dir).berthings)
+
+
+def late_berthings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Berthings delivered in a yearly file other than their own year."""
+    return audits.late_berthings(PortTables(spark, base_dir).berthings)
+
+
+def cargo_item_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per yearly file, cargo whose packaging and container contents disagree."""
+    t = PortTables(spark, base_dir)
+    return audits.cargo_item_consistency(t.cargo, t.container_items)
+
+
+def location_value_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw state and region values with their canonical forms."""
+    return audits.location_value_audit(PortTables(spark, base_dir).berthings)
+
+
+def quarantine_listing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Duration rows with an unreadable wait or berthed time, one row per bad column."""
+    _, bad = audits.split_bad_durations(PortTables(spark, base_dir).berthing_times)
+    return audits.bad_duration_listing(bad)
+
+
+# -- dimensions ------------------------------------------------------------------
+
+def dim_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Location dimension: canonical state and region pairs."""
+    return dimensions.dim_location(PortTables(spark, base_dir).berthings)
+
+
+def dim_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Period dimension: years and months of the berthing fact."""
+    return dimensions.dim_period(_fact_berthing(PortTables(spark, base_dir)))
+
+
+def dim_commodity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Commodity dimension: every code cargo and container contents use."""
+    t = PortTables(spark, base_dir)
+    return dimensions.dim_commodity(t.cargo, t.container_items)
+
+
+# -- checks ----------------------------------------------------------------------
+
+def check_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the manifest lists links for 2017-2019."""
+    return checks.check_links(PortTables(spark, base_dir).archive_manifest)
+
+
+def check_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each expected archive of 2017-2019 and whether a file of its name landed."""
+    t = PortTables(spark, base_dir)
+    return checks.landed_files(t.archive_manifest, t.archives)
+
+
+def check_landing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links, landed and missing archives for 2017-2019, with the status."""
+    t = PortTables(spark, base_dir)
+    return checks.check_landing(t.archive_manifest, t.archives)
+
+
+def check_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts of both facts for 2017-2019 and the resulting status."""
+    t = PortTables(spark, base_dir)
+    return checks.check_facts(_fact_berthing(t), _fact_cargo(t))
+
+
+def filter_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each landed file with whether its name marks a ZIP archive."""
+    archives = PortTables(spark, base_dir).archives
+    return archives.select("path", checks.is_archive("path").alias("is_archive"))
