@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quayside.functions.calendar import month_number
 from quayside.functions.locations import ascii_equals_ignore_case
 from quayside.functions.measures import is_unparseable, parse_decimal_comma
-from quayside.operators import audits, dimensions, facts, reports
+from quayside.operators import audits, dimensions, facts, links, reports
 from quayside.plans import checks
 from quayside.sources.tables import PortTables
 
@@ -310,3 +310,23 @@ def filter_archives(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each landed file with whether its name marks a ZIP archive."""
     archives = PortTables(spark, base_dir).archives
     return archives.select("path", checks.is_archive("path").alias("is_archive"))
+
+
+# -- listing-page links ----------------------------------------------------------
+
+def extract_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every href in the file tables of the stored listing pages."""
+    return links.extract_links(PortTables(spark, base_dir).listing_pages)
+
+
+def resolve_link(spark: SparkSession, base_dir: str,
+                 base_url: str = links.DEFAULT_BASE_URL) -> DataFrame:
+    """Listing-page links as full URLs."""
+    found = links.extract_links(PortTables(spark, base_dir).listing_pages)
+    return found.select("page_id", "position", links.resolve_link("href", base_url).alias("url"))
+
+
+def url_file_name(spark: SparkSession, base_dir: str) -> DataFrame:
+    """File name of every resolved listing-page link."""
+    return resolve_link(spark, base_dir).select("page_id", "position",
+                                                links.url_file_name("url").alias("file_name"))
