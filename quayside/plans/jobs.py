@@ -15,7 +15,11 @@ from quayside.functions.calendar import month_number
 from quayside.functions.locations import ascii_equals_ignore_case
 from quayside.functions.measures import is_unparseable, parse_decimal_comma
 from quayside.operators import audits, dimensions, facts, links, reports
-from quayside.plans import checks
+from quayside.plans import checks, load
+from quayside.session import run_dir
+from quayside.sinks.files import append_lines, write_if_nonempty
+from quayside.sources import archives as archive_source
+from quayside.sources import delimited
 from quayside.sources.tables import PortTables
 
 
@@ -330,3 +334,70 @@ def url_file_name(spark: SparkSession, base_dir: str) -> DataFrame:
     """File name of every resolved listing-page link."""
     return resolve_link(spark, base_dir).select("page_id", "position",
                                                 links.url_file_name("url").alias("file_name"))
+
+
+# -- archives, loads and sinks ------------------------------------------------------
+
+def scan_zip_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every line of every member of every landed ZIP archive."""
+    return archive_source.scan_zip_members(PortTables(spark, base_dir).archives)
+
+
+def scan_typed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed duration rows read from the unpacked archive lines by header name."""
+    return delimited.scan_typed(PortTables(spark, base_dir).archive_lines)
+
+
+def scan_year_range(spark: SparkSession, base_dir: str, dataset: str = "TemposAtracacao",
+                    first_year: int = 2017, last_year: int = 2019) -> DataFrame:
+    """Data lines of one dataset's files for a year range; fails on a missing year."""
+    return delimited.scan_year_range(PortTables(spark, base_dir).archive_lines, dataset,
+                                     first_year, last_year)
+
+
+def header_layout_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct header layouts of each dataset's files."""
+    return delimited.header_layout_audit(PortTables(spark, base_dir).archive_lines)
+
+
+def load_years(spark: SparkSession, base_dir: str, first_year: int = 2017,
+               last_year: int = 2019, store_dir: str | None = None) -> DataFrame:
+    """Load 2017-2019 from the landed archives into a fact store; return the status."""
+    t = PortTables(spark, base_dir)
+    store = store_dir or run_dir(spark, "fact-store")
+    return load.load_years(spark, t.archive_manifest, t.archives, store, first_year, last_year)
+
+
+def sink_if_nonempty(spark: SparkSession, base_dir: str, first_year: int = 2017,
+                     last_year: int = 2019, store_dir: str | None = None) -> DataFrame:
+    """Store both facts of 2017-2019 when non-empty; report rows and whether written."""
+    t = PortTables(spark, base_dir)
+    in_range = F.col("source_year").between(first_year, last_year)
+    store = store_dir or run_dir(spark, "fact-store")
+    written = write_if_nonempty({"berthing": _fact_berthing(t).where(in_range),
+                                 "cargo": _fact_cargo(t).where(in_range)}, store)
+    return spark.createDataFrame(written, "fact string, rows bigint, written boolean")
+
+
+def harvest_links(spark: SparkSession, base_dir: str, base_url: str = links.DEFAULT_BASE_URL,
+                  log_dir: str | None = None) -> DataFrame:
+    """Resolved links of every listing page; each run appends their URLs to the link log."""
+    found = links.harvest_links(PortTables(spark, base_dir).listing_pages, base_url)
+    append_lines(found, "url", log_dir or run_dir(spark, "link-log"))
+    return found
+
+
+def sink_link_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The link log after one harvest into an empty log, one row per line."""
+    log = run_dir(spark, "link-log")
+    harvest_links(spark, base_dir, log_dir=log)
+    return spark.read.text(log).select(F.col("value").alias("url"))
+
+
+def quarantine_bad_durations(spark: SparkSession, base_dir: str,
+                             store_dir: str | None = None) -> DataFrame:
+    """Quarantine duration rows with unreadable times, build the berthing fact from the
+    clean rows, and list the quarantined values."""
+    t = PortTables(spark, base_dir)
+    store = store_dir or run_dir(spark, "quarantine")
+    return load.quarantine_durations(spark, t.berthings, t.berthing_times, store)
