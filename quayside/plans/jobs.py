@@ -21,6 +21,7 @@ from quayside.sinks.files import append_lines, write_if_nonempty
 from quayside.sources import archives as archive_source
 from quayside.sources import delimited
 from quayside.sources.tables import PortTables
+from quayside.streaming import monthly
 
 
 def _fact_berthing(t: PortTables) -> DataFrame:
@@ -401,3 +402,23 @@ def quarantine_bad_durations(spark: SparkSession, base_dir: str,
     t = PortTables(spark, base_dir)
     store = store_dir or run_dir(spark, "quarantine")
     return load.quarantine_durations(spark, t.berthings, t.berthing_times, store)
+
+
+# -- streams -------------------------------------------------------------------------
+
+def stream_monthly_berthings(spark: SparkSession, base_dir: str,
+                             store_dir: str | None = None) -> DataFrame:
+    """Stream berthings and durations through the live monthly figures; return them
+    once every row has arrived."""
+    t = PortTables(spark, base_dir)
+    store = store_dir or run_dir(spark, "monthly-stream")
+
+    def stream(name: str) -> DataFrame:
+        schema = getattr(t, name).schema
+        return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+                .parquet(base_dir))
+
+    query = monthly.start_monthly_berthings(stream("berthings"), stream("berthing_times"),
+                                            store, f"{store}/_checkpoint")
+    query.awaitTermination()
+    return monthly.current_monthly_berthings(spark, store)
