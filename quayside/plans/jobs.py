@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quayside.functions.calendar import month_number
 from quayside.functions.locations import ascii_equals_ignore_case
 from quayside.functions.measures import is_unparseable, parse_decimal_comma
-from quayside.operators import audits, dimensions, facts, links, reports
+from quayside.operators import analytics, approx, audits, dimensions, facts, links, reports
 from quayside.plans import checks, load
 from quayside.session import run_dir
 from quayside.sinks.files import append_lines, write_if_nonempty
@@ -422,3 +422,40 @@ def stream_monthly_berthings(spark: SparkSession, base_dir: str,
                                             store, f"{store}/_checkpoint")
     query.awaitTermination()
     return monthly.current_monthly_berthings(spark, store)
+
+
+# -- approximate summaries and analytics --------------------------------------------
+
+def wait_time_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of waiting time per region and year."""
+    return approx.wait_time_percentiles(_fact_berthing(PortTables(spark, base_dir)))
+
+
+def approx_distinct_commodities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct container commodity codes per yearly file."""
+    return approx.approx_distinct_commodities(PortTables(spark, base_dir).container_items)
+
+
+def commodity_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 100 code pairs most often shipped together in one container cargo."""
+    return approx.commodity_pairs(PortTables(spark, base_dir).container_items)
+
+
+def approx_regional_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The regional report on a repeatable 10% sample of berthings."""
+    return approx.approx_regional_report(_fact_berthing(PortTables(spark, base_dir)))
+
+
+def port_wait_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ports grouped by their monthly waiting-time profile."""
+    return analytics.port_wait_clusters(_fact_berthing(PortTables(spark, base_dir)))
+
+
+def forecast_monthly_berthings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next year's monthly berthings per region."""
+    return analytics.forecast_monthly_berthings(_fact_berthing(PortTables(spark, base_dir)))
+
+
+def impute_missing_wait(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The berthing fact with missing waiting times filled from similar berthings."""
+    return analytics.impute_missing_wait(_fact_berthing(PortTables(spark, base_dir)))
