@@ -21,7 +21,8 @@ MISSING_TOKENS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA
 # A plain number once commas are points: sign, digits with at most one point, exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space trimmed from both ends: space, tab, line feed, carriage return, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def _col(c: str | Column) -> Column:
@@ -30,7 +31,7 @@ def _col(c: str | Column) -> Column:
 
 def strip_space(c: str | Column) -> Column:
     """Trim spaces, tabs and line breaks at both ends."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def measure_state(c: str | Column) -> Column:
@@ -51,15 +52,15 @@ def parse_decimal_comma(c: str | Column, strict: bool = False) -> Column:
     """
     text = strip_space(c)
     number = F.translate(text, ",", ".")
-    missing = (text == "") | text.isin(*MISSING_TOKENS)
-    value = number.try_cast(MEASURE_TYPE)
-    readable = number.rlike(NUMBER_PATTERN)
+    # Missing tokens and empty text never match the number pattern, so they give null.
+    value = F.when(number.rlike(NUMBER_PATTERN), number.try_cast(MEASURE_TYPE))
     if strict:
+        missing = (text == "") | text.isin(*MISSING_TOKENS)
         return (F.when(text.isNull() | missing, F.lit(None).cast(MEASURE_TYPE))
-                 .when(readable, value)
+                 .when(number.rlike(NUMBER_PATTERN), number.try_cast(MEASURE_TYPE))
                  .otherwise(F.raise_error(F.concat(F.lit("unparseable decimal-comma value: "),
                                                    text)).cast(MEASURE_TYPE)))
-    return F.when(~missing & readable, value).cast(MEASURE_TYPE)
+    return value.cast(MEASURE_TYPE)
 
 
 def is_unparseable(c: str | Column) -> Column:
