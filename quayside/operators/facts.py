@@ -85,17 +85,18 @@ def item_rollup(items: DataFrame, order_by: Sequence[str] = ("line_no",),
     unparseable. ``n_items``: the number of rows. Rows without a cargo id are
     dropped. Both aggregates run in one pass with map-side partial results.
     """
-    parsed = parse_decimal_comma(weight)
     code_or_null = F.when(F.col(code) != "", F.col(code))
     entry = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order_by)],
                      code_or_null.alias("code"))
-    rolled = (items
-              .where(F.col("IDCarga").isNotNull())
-              .groupBy(*CARGO_KEY)
-              .agg(F.array_sort(F.collect_list(entry)).alias("_entries"),
-                   F.sum(parsed).alias("_sum"),
-                   F.count(F.lit(1)).alias("_rows"),
-                   F.count(parsed).alias("_weighed")))
+    # Parse once in a projection; inside the aggregate it would run per function.
+    prepared = (items.where(F.col("IDCarga").isNotNull())
+                .select(*CARGO_KEY, entry.alias("_entry"),
+                        parse_decimal_comma(weight).alias("_weight")))
+    rolled = prepared.groupBy(*CARGO_KEY).agg(
+        F.sort_array(F.collect_list("_entry")).alias("_entries"),
+        F.sum("_weight").alias("_sum"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.count("_weight").alias("_weighed"))
     return rolled.select(
         *CARGO_KEY,
         F.transform("_entries", lambda e: e["code"]).alias("item_codes"),

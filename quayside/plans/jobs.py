@@ -235,7 +235,7 @@ def cross_year_id_reuse(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duplicate_row_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact repeated rows of the four delivered datasets."""
-    t = PortTables(spark, base_dir)
+    t = PortTables(spark, base_dir, spread=False)
     return audits.duplicate_row_audit({"berthings": t.berthings,
                                        "berthing_times": t.berthing_times,
                                        "cargo": t.cargo, "container_items": t.container_items})

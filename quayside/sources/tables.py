@@ -28,20 +28,35 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """One delivered table from a folder holding ``<name>.parquet``."""
-    return spark.read.parquet(table_path(base_dir, name))
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """One delivered table from a folder holding ``<name>.parquet``.
+
+    A table stored as fewer splits (Parquet row groups) than the session has
+    cores would be read by only that many tasks, and everything up to the
+    first shuffle would run on them. With ``spread``, such a small table is
+    redistributed over the cores; a table already read as enough splits, as
+    any large table is, is returned untouched, so large inputs pay no extra
+    shuffle.
+    """
+    df = spark.read.parquet(table_path(base_dir, name))
+    if not spread:
+        return df
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 class PortTables:
     """Lazy handles on the delivered tables of one folder."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, spread: bool = True):
         self.spark = spark
         self.base_dir = base_dir
+        self.spread = spread
 
     def _read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base_dir, name)
+        return read_table(self.spark, self.base_dir, name, spread=self.spread)
 
     @property
     def berthings(self) -> DataFrame:
