@@ -227,3 +227,40 @@ def berthing_cargo_summary(berthing_fact: DataFrame, cargo_fact: DataFrame) -> D
                          F.coalesce("container_rows", F.lit(0)).cast("bigint")
                           .alias("container_rows"),
                          "net_weight")
+
+
+def scope_report(fact: DataFrame, label: str, column: str | None, value: str | None,
+                 first_year: int = 2018, last_year: int = 2019) -> DataFrame:
+    """One scope of the regional report: a constant label and the named measures."""
+    rows = fact.where(F.col("Ano").between(first_year, last_year))
+    if column is not None:
+        rows = rows.where(ascii_equals_ignore_case(column, value))
+    return rows.groupBy("Ano", "Mes").agg(
+        F.count("IDAtracacao").alias("Número de Atracações"),
+        exact_mean(WAIT).alias("Tempo de espera médio"),
+        exact_mean(BERTHED).alias("Tempo atracado médio")).select(
+        F.lit(label).alias("Localização"), "Número de Atracações", "Tempo de espera médio",
+        "Tempo atracado médio", "Mes", "Ano")
+
+
+def union_scopes(fact: DataFrame, first_year: int = 2018, last_year: int = 2019,
+                 scopes: Sequence[tuple[str, str | None, str | None]] = DEFAULT_SCOPES
+                 ) -> DataFrame:
+    """The report as a distinct union of separately filtered scopes.
+
+    Same rows as ``regional_report``, which computes them in one pass; this
+    form reads the fact once per scope.
+    """
+    parts = [scope_report(fact, *s, first_year=first_year, last_year=last_year) for s in scopes]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.distinct()
+
+
+def union_years(frames: Sequence[DataFrame]) -> DataFrame:
+    """Stack yearly results by column name, keeping duplicates; missing columns become null."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -459,3 +459,19 @@ def forecast_monthly_berthings(spark: SparkSession, base_dir: str) -> DataFrame:
 def impute_missing_wait(spark: SparkSession, base_dir: str) -> DataFrame:
     """The berthing fact with missing waiting times filled from similar berthings."""
     return analytics.impute_missing_wait(_fact_berthing(PortTables(spark, base_dir)))
+
+
+def sink_csv_append(spark: SparkSession, base_dir: str, target_dir: str | None = None
+                    ) -> DataFrame:
+    """Append both facts to comma-separated tables; return the berthing fact read back."""
+    from quayside.sinks.files import CSV_READ_OPTIONS, append_csv
+    t = PortTables(spark, base_dir)
+    target = target_dir or run_dir(spark, "csv-facts")
+    append_csv(_fact_berthing(t), f"{target}/fato_atracacao")
+    append_csv(_fact_cargo(t), f"{target}/fato_carga")
+    return spark.read.options(**CSV_READ_OPTIONS).csv(f"{target}/fato_atracacao")
+
+
+def union_scopes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The regional report as a distinct union of three separately filtered scopes."""
+    return reports.union_scopes(_fact_berthing(PortTables(spark, base_dir)))

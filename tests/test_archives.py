@@ -169,3 +169,50 @@ def test_quarantine_keeps_only_clean_rows(spark, odd_dir):
     fact = spark.read.parquet(os.path.join(store, "fact_berthing"))
     clean_fact = jobs.fact_berthing(spark, odd_dir).count()
     assert fact.count() <= clean_fact
+
+
+def test_text_files_give_the_same_facts_as_archive_lines(spark, small_dir, tmp_path):
+    """Unpacked files on disk, read by header layout, equal the line-based read."""
+    from quayside.plans.load import facts_from_files
+    lines = PortTables(spark, small_dir).archive_lines
+    paths = []
+    by_member = {}
+    for r in lines.orderBy("archive", "member", "line_no").collect():
+        by_member.setdefault((r.archive, r.member), []).append(r.line)
+    for (archive, member), rows in by_member.items():
+        if not member[:4].isdigit():
+            continue
+        folder = tmp_path / archive.replace("/", "_")
+        folder.mkdir(exist_ok=True)
+        target = folder / member
+        target.write_text("\n".join(rows) + "\n", encoding="utf-8")
+        paths.append(str(target))
+    fb_files, fc_files = facts_from_files(spark, paths, 2015, 2021)
+    fb_lines, fc_lines = load.facts_from_lines(lines, 2015, 2021)
+    assert fb_files.exceptAll(fb_lines).count() == 0
+    assert fb_lines.exceptAll(fb_files).count() == 0
+    assert fc_files.exceptAll(fc_lines).count() == 0
+    assert fc_lines.exceptAll(fc_files).count() == 0
+    assert fc_files.count() > 0
+
+
+def test_scope_union_equals_one_pass_report(spark, odd_dir):
+    from quayside.operators import reports
+    fact = jobs.fact_berthing(spark, odd_dir)
+    one = reports.regional_report(fact)
+    many = reports.union_scopes(fact)
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_csv_append_round_trip(spark, small_dir, tmp_path):
+    from quayside.sinks.files import CSV_READ_OPTIONS, append_csv
+    fc = jobs.fact_cargo(spark, small_dir)
+    target = str(tmp_path / "fato_carga")
+    append_csv(fc, target)
+    append_csv(fc, target)
+    back = spark.read.options(**CSV_READ_OPTIONS).csv(target)
+    assert back.count() == 2 * fc.count()
+    assert back.columns == fc.columns
+    as_text = fc.select(*[F.to_json(c).alias(c) if c == "CDMercadoria" else F.col(f"`{c}`").cast("string")
+                          for c in fc.columns])
+    assert as_text.exceptAll(back.select(as_text.columns)).count() == 0
