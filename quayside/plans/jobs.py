@@ -475,3 +475,17 @@ def sink_csv_append(spark: SparkSession, base_dir: str, target_dir: str | None =
 def union_scopes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The regional report as a distinct union of three separately filtered scopes."""
     return reports.union_scopes(_fact_berthing(PortTables(spark, base_dir)))
+
+
+def net_weight(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net weight of every cargo row: summed container item weights for containerised
+    cargo, otherwise the parsed gross weight."""
+    t = PortTables(spark, base_dir)
+    joined = facts.join_cargo_items(t.cargo, facts.item_rollup(t.container_items))
+    return joined.select("IDCarga", "source_year", "CargaGeralAcondicionamento",
+                         facts.net_weight().alias(facts.NET_WEIGHT))
+
+
+def scan_delimited(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Berthing rows of every yearly berthing file among the unpacked lines, by header name."""
+    return delimited.read_berthings(PortTables(spark, base_dir).archive_lines)
