@@ -115,19 +115,27 @@ def agg_strict_sum(items: DataFrame) -> DataFrame:
     return item_rollup(items).select(*CARGO_KEY, F.col("item_weight").alias("weight"))
 
 
-def join_cargo_items(cargo: DataFrame, rollup: DataFrame) -> DataFrame:
-    """Left join of cargo to the item roll-up; the cargo row count never changes.
+NULL_SPREAD = 256
+
+
+def spread_nulls(df: DataFrame, key: str) -> Column:
+    """A join-key companion that scatters rows whose ``key`` is null.
 
-    Cargo rows without an id cannot match and skip the shuffle entirely, so
-    a mass of null ids cannot pile up in one join partition.
+    Null keys never match, but a shuffle would still send every one of them
+    to the same partition. Giving null-key rows a hashed bucket (and every
+    other row 0, as on the partner side) spreads them over the shuffle
+    without a second scan of the table.
     """
-    rollup = rollup.select(*CARGO_KEY, "item_codes", "item_weight")
-    keyed = cargo.where(F.col("IDCarga").isNotNull()).join(rollup, on=CARGO_KEY, how="left")
-    unkeyed = (cargo.where(F.col("IDCarga").isNull())
-               .withColumn("item_codes", F.lit(None).cast("array<string>"))
-               .withColumn("item_weight", F.lit(None).cast(MEASURE_TYPE)))
-    columns = list(cargo.columns) + ["item_codes", "item_weight"]
-    return keyed.select(*columns).unionByName(unkeyed.select(*columns))
+    bucket = 1 + F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(NULL_SPREAD))
+    return F.when(F.col(key).isNull(), bucket).otherwise(F.lit(0))
+
+
+def join_cargo_items(cargo: DataFrame, rollup: DataFrame) -> DataFrame:
+    """Left join of cargo to the item roll-up; the cargo row count never changes."""
+    rollup = rollup.select(*CARGO_KEY, "item_codes", "item_weight").withColumn("_spread", F.lit(0))
+    left = cargo.withColumn("_spread", spread_nulls(cargo, "IDCarga"))
+    joined = left.join(rollup, on=CARGO_KEY + ["_spread"], how="left")
+    return joined.select(*cargo.columns, "item_codes", "item_weight")
 
 
 def drop_helpers(joined: DataFrame) -> DataFrame:
