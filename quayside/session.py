@@ -17,6 +17,32 @@ SESSION_DEFAULTS = {
 }
 
 
+# Settings for a large cluster run (tens of terabytes): start with many shuffle
+# partitions and let adaptive execution coalesce them to ~256 MB each, split
+# skewed join partitions, read 256 MB file splits, and keep streaming join
+# state in RocksDB rather than on the executor heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def cluster_builder(app_name: str = "quayside") -> SparkSession.Builder:
+    """A session builder carrying ``CLUSTER_SETTINGS``; the master and
+    ``spark.checkpoint.dir`` (shared storage) come from the deployment."""
+    builder = SparkSession.builder.appName(app_name)
+    for key, value in CLUSTER_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
                   app_name: str = "quayside") -> SparkSession:
     """A local session with adaptive execution on, for development and tests."""
