@@ -216,3 +216,14 @@ def test_csv_append_round_trip(spark, small_dir, tmp_path):
     as_text = fc.select(*[F.to_json(c).alias(c) if c == "CDMercadoria" else F.col(f"`{c}`").cast("string")
                           for c in fc.columns])
     assert as_text.exceptAll(back.select(as_text.columns)).count() == 0
+
+
+def test_member_filter_skips_other_members(spark, small_dir):
+    from quayside.sources.delimited import MEMBER_PATTERN
+    table = PortTables(spark, small_dir).archives
+    everything = archive_source.scan_zip_members(table)
+    chosen = archive_source.scan_zip_members(table, MEMBER_PATTERN, (2017, 2019))
+    expected = everything.where(F.col("member").rlike(f"^{MEMBER_PATTERN}$")
+                                & F.substring("member", 1, 4).cast("int").between(2017, 2019))
+    assert chosen.exceptAll(expected).count() == 0 and expected.exceptAll(chosen).count() == 0
+    assert chosen.count() > 0
