@@ -264,3 +264,37 @@ def union_years(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def cargo_by_direction_month(cargo_fact: DataFrame) -> DataFrame:
+    """Monthly cargo rows and net weight per direction (loaded / unloaded) and operation type."""
+    weight = F.col(NET_WEIGHT)
+    keyed = (cargo_fact.withColumn("month", month_number("Mes"))
+             .where(F.col("Ano").isNotNull() & F.col("month").isNotNull()))
+    return keyed.groupBy("Ano", "month", F.col("Sentido").alias("direction"),
+                         F.col("TipoOperacaoCarga").alias("operation")).agg(
+        F.count(F.lit(1)).alias("cargo_rows"),
+        F.sum(weight).cast("decimal(38,6)").alias("net_weight"),
+        F.count_if(weight.isNull()).alias("missing_weight"))
+
+
+def port_monthly_throughput(berthing_fact: DataFrame, cargo_fact_with_port: DataFrame
+                            ) -> DataFrame:
+    """Per port, year and month: berthings with their mean wait, and the cargo rows and
+    net weight of the cargo fact, each side aggregated before they are joined."""
+    def keyed(df: DataFrame) -> DataFrame:
+        return (df.withColumn("month", month_number("Mes"))
+                .where(F.col("PortoAtracacao").isNotNull() & F.col("Ano").isNotNull()
+                       & F.col("month").isNotNull()))
+    key = [F.col("PortoAtracacao").alias("port"), "Ano", "month"]
+    berths = keyed(berthing_fact).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("berthings"), exact_mean(WAIT).alias("mean_wait"))
+    cargo = keyed(cargo_fact_with_port).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("cargo_rows"),
+        F.sum(NET_WEIGHT).cast("decimal(38,6)").alias("net_weight"))
+    joined = berths.join(cargo, on=["port", "Ano", "month"], how="full")
+    return joined.select("port", "Ano", "month",
+                         F.coalesce("berthings", F.lit(0)).cast("bigint").alias("berthings"),
+                         "mean_wait",
+                         F.coalesce("cargo_rows", F.lit(0)).cast("bigint").alias("cargo_rows"),
+                         "net_weight")

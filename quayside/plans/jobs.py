@@ -489,3 +489,15 @@ def net_weight(spark: SparkSession, base_dir: str) -> DataFrame:
 def scan_delimited(spark: SparkSession, base_dir: str) -> DataFrame:
     """Berthing rows of every yearly berthing file among the unpacked lines, by header name."""
     return delimited.read_berthings(PortTables(spark, base_dir).archive_lines)
+
+
+def cargo_by_direction_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly cargo rows and net weight per direction and operation type."""
+    return reports.cargo_by_direction_month(_fact_cargo(PortTables(spark, base_dir)))
+
+
+def port_monthly_throughput(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per port and month: berthings, mean wait, cargo rows and net weight."""
+    t = PortTables(spark, base_dir)
+    return reports.port_monthly_throughput(_fact_berthing(t),
+                                           _fact_cargo(t, carry=("PortoAtracacao",)))
