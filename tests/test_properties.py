@@ -39,6 +39,7 @@ def reference_parse(text):
     return "parsed", v
 
 
+# Measure texts made up for the test, unreadable ones included on purpose.
 pieces = st.sampled_from(["", "0", "1", "12", "007", ",", ".", "5", "E", "e", "+", "-",
                           " ", "\t", "9" * 19, "E+01", "e-7", "NA", "abc", "#VALOR!",
                           "1.234,5", "0000005"])
@@ -67,6 +68,7 @@ def test_strict_mode_fails_on_unreadable_text(spark):
         bad.select(parse_decimal_comma("t", strict=True)).collect()
 
 
+# Field values made up for the test, with separators and quotes inside.
 fields = st.lists(st.text(alphabet='ab;" é', max_size=6), min_size=1, max_size=6)
 
 
