@@ -20,7 +20,7 @@ from quayside.sources.delimited import split_fields
 NUMBER = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
 
-def reference_parse(text):
+def rule_parse(text):
     """The decimal-comma rule, stated directly in Python."""
     if text is None:
         return "null", None
@@ -53,7 +53,7 @@ def test_decimal_comma_rule(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "t string")
     got = df.select(measure_state("t").alias("s"), parse_decimal_comma("t").alias("v")).collect()
     for value, row in zip(values, got):
-        state, number = reference_parse(value)
+        state, number = rule_parse(value)
         assert row.s == state, value
         assert row.v == number, value
 
