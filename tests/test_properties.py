@@ -121,3 +121,25 @@ def test_repartitioning_changes_nothing(spark, odd_dir):
     b = facts.fact_cargo(t.cargo.repartition(7), t.berthings.repartition(3),
                          t.container_items.repartition(11, "CDMercadoriaConteinerizada"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+# Jobs that write, stream or unzip archives (the one step that runs Python) are left out.
+ACTING_JOBS = {"scan_zip_members", "load_years", "sink_if_nonempty", "harvest_links",
+               "sink_link_log", "quarantine_bad_durations", "stream_monthly_berthings",
+               "sink_csv_append", "commodity_pairs", "port_wait_clusters",
+               "impute_missing_wait", "scan_year_range"}
+
+
+def test_every_read_only_job_stays_in_the_jvm(spark, small_dir):
+    import inspect
+    checked = 0
+    for name, fn in inspect.getmembers(jobs, inspect.isfunction):
+        if name.startswith("_") or fn.__module__ != jobs.__name__ or name in ACTING_JOBS:
+            continue
+        params = list(inspect.signature(fn).parameters)
+        if params[:2] != ["spark", "base_dir"]:
+            continue
+        plan = _plan(fn(spark, small_dir))
+        assert "EvalPython" not in plan and "MapInArrow" not in plan, name
+        checked += 1
+    assert checked > 40
