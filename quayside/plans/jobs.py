@@ -1,7 +1,9 @@
 """Query jobs over a folder of delivered tables.
 
 Each job takes ``(spark, base_dir)``, reads the tables it needs from
-``base_dir`` (``<name>.parquet`` each) and returns a lazy DataFrame. The
+``base_dir`` (``<name>.parquet`` each) and returns a DataFrame. Reports and
+audits are lazy; jobs that store results (loads, sinks, streams) do their
+writing when called and return the status or what they stored. The
 parameters of the standard run (year ranges, scopes, base URL) are the
 defaults of the underlying operators.
 """
