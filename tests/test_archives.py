@@ -227,3 +227,13 @@ def test_member_filter_skips_other_members(spark, small_dir):
                                 & F.substring("member", 1, 4).cast("int").between(2017, 2019))
     assert chosen.exceptAll(expected).count() == 0 and expected.exceptAll(chosen).count() == 0
     assert chosen.count() > 0
+
+
+def test_salted_position_join_matches_broadcast(spark, small_dir, monkeypatch):
+    from quayside.sources import delimited as d
+    lines = PortTables(spark, small_dir).archive_lines
+    broadcast = d.read_cargo(lines)
+    monkeypatch.setattr(d, "MAX_BROADCAST_FILES", 0)
+    salted = d.read_cargo(lines)
+    assert broadcast.exceptAll(salted).count() == 0 and salted.exceptAll(broadcast).count() == 0
+    assert salted.count() > 0
