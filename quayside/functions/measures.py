@@ -34,28 +34,30 @@ def strip_space(c: str | Column) -> Column:
     return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
-def measure_state(c: str | Column) -> Column:
+def measure_state(c: str | Column, missing_tokens=MISSING_TOKENS) -> Column:
     """Classify a measure text as 'null', 'missing', 'unparseable' or 'parsed'."""
     text = strip_space(c)
     number = F.translate(text, ",", ".")
     return (F.when(_col(c).isNull(), F.lit("null"))
-             .when((text == "") | text.isin(*MISSING_TOKENS), F.lit("missing"))
+             .when((text == "") | text.isin(*missing_tokens), F.lit("missing"))
              .when(number.rlike(NUMBER_PATTERN), F.lit("parsed"))
              .otherwise(F.lit("unparseable")))
 
 
-def parse_decimal_comma(c: str | Column, strict: bool = False) -> Column:
+def parse_decimal_comma(c: str | Column, strict: bool = False,
+                        missing_tokens=MISSING_TOKENS) -> Column:
     """Parse decimal-comma text to ``decimal(24,6)``.
 
     Lenient (default): missing tokens and unparseable text give null.
-    Strict: unparseable text raises an error that fails the job.
+    Strict: unparseable text raises an error that fails the job, while
+    empty text and ``missing_tokens`` give null.
     """
     text = strip_space(c)
     number = F.translate(text, ",", ".")
     # Missing tokens and empty text never match the number pattern, so they give null.
     value = F.when(number.rlike(NUMBER_PATTERN), number.try_cast(MEASURE_TYPE))
     if strict:
-        missing = (text == "") | text.isin(*MISSING_TOKENS)
+        missing = (text == "") | text.isin(*missing_tokens)
         return (F.when(text.isNull() | missing, F.lit(None).cast(MEASURE_TYPE))
                  .when(number.rlike(NUMBER_PATTERN), number.try_cast(MEASURE_TYPE))
                  .otherwise(F.raise_error(F.concat(F.lit("unparseable decimal-comma value: "),
@@ -63,6 +65,6 @@ def parse_decimal_comma(c: str | Column, strict: bool = False) -> Column:
     return value.cast(MEASURE_TYPE)
 
 
-def is_unparseable(c: str | Column) -> Column:
+def is_unparseable(c: str | Column, missing_tokens=MISSING_TOKENS) -> Column:
     """True for present, non-missing text that is not a number (null input gives false)."""
-    return F.coalesce(measure_state(c) == "unparseable", F.lit(False))
+    return F.coalesce(measure_state(c, missing_tokens) == "unparseable", F.lit(False))
