@@ -10,6 +10,8 @@ lenient mode gives null.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,8 +56,14 @@ def parse_decimal_comma(c: str | Column, strict: bool = False,
     """
     text = strip_space(c)
     number = F.translate(text, ",", ".")
-    # Missing tokens and empty text never match the number pattern, so they give null.
-    value = F.when(number.rlike(NUMBER_PATTERN), number.try_cast(MEASURE_TYPE))
+    readable = number.rlike(NUMBER_PATTERN)
+    # The default tokens and empty text never match the number pattern; a token
+    # that does (a sentinel such as -999) must be ruled out explicitly.
+    numeric_tokens = [t for t in missing_tokens
+                      if re.fullmatch(NUMBER_PATTERN, t.strip(WHITE_SPACE).replace(",", "."))]
+    if numeric_tokens:
+        readable = readable & ~text.isin(*numeric_tokens)
+    value = F.when(readable, number.try_cast(MEASURE_TYPE))
     if strict:
         missing = (text == "") | text.isin(*missing_tokens)
         return (F.when(text.isNull() | missing, F.lit(None).cast(MEASURE_TYPE))

@@ -143,3 +143,12 @@ def test_every_read_only_job_stays_in_the_jvm(spark, small_dir):
         assert "EvalPython" not in plan and "MapInArrow" not in plan, name
         checked += 1
     assert checked > 40
+
+
+def test_numeric_missing_token(spark):
+    df = spark.createDataFrame([("-999",), ("1,5",), ("NA",)], "t string")
+    tokens = ("NA", "-999")
+    got = df.select(parse_decimal_comma("t", missing_tokens=tokens).alias("v"),
+                    measure_state("t", tokens).alias("s")).collect()
+    assert [(r.v, r.s) for r in got] == [(None, "missing"), (Decimal("1.500000"), "parsed"),
+                                         (None, "missing")]
