@@ -16,10 +16,11 @@ DEFAULT_BASE_URL = "https://portstats.example/dados"
 
 _COMMENT = r"(?s)<!--.*?-->"
 _TBODY = r"(?is)<tbody(?=[\s>/]).*?</tbody\s*>"
-# One attribute: a name, optionally '=' and a quoted or bare value.
-_ATTRIBUTE = r"""\s+[^\s"'>/=]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+))?"""
-_ANCHOR = r"(?i)<a(?:" + _ATTRIBUTE + r")*\s*/?>"
-_HREF = r"""(?i)\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+# An <a> start tag: '<a', then (after white space or '/') quoted strings or other
+# characters up to the closing '>'; a '>' inside quotes does not end the tag.
+_ANCHOR = r"""(?i)<a(?:[\s/](?:"[^"]*"|'[^']*'|[^'">])*)?>"""
+# One attribute of a tag: a name, optionally '=' and a quoted or bare value.
+_ATTRIBUTE = r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?"""
 
 # Character references decoded in an href: &lt; &gt; &quot; &#39; then &amp;.
 _ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&"))
@@ -32,9 +33,18 @@ def decode_entities(c: Column) -> Column:
 
 
 def _href_of(tag: Column) -> Column:
-    return F.coalesce(*[F.nullif(F.regexp_extract(tag, _HREF, i), F.lit(""))
-                        for i in (1, 2, 3)],
-                      F.when(tag.rlike(_HREF), F.lit("")))
+    """The value of the tag's first ``href`` attribute with a value, quotes removed; else null.
+
+    Attributes are read left to right, so text inside another attribute's
+    quoted value is never taken for an attribute.
+    """
+    names = F.transform(F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), 1), lambda n: F.lower(n))
+    values = F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), 2)
+    with_value = F.filter(F.arrays_zip(names.alias("n"), values.alias("v")),
+                          lambda a: (a["n"] == "href") & (a["v"] != ""))
+    raw = F.when(F.size(with_value) > 0, F.element_at(with_value, 1)["v"])
+    quoted = (raw.startswith('"') & raw.endswith('"')) | (raw.startswith("'") & raw.endswith("'"))
+    return F.when(quoted, F.substr(raw, F.lit(2), F.length(raw) - 2)).otherwise(raw)
 
 
 def extract_links(pages: DataFrame) -> DataFrame:
@@ -42,11 +52,11 @@ def extract_links(pages: DataFrame) -> DataFrame:
     html = F.regexp_replace(F.col("html"), _COMMENT, "")
     scopes = F.regexp_extract_all(html, F.lit(_TBODY), 0)
     tags = F.flatten(F.transform(scopes, lambda s: F.regexp_extract_all(s, F.lit(_ANCHOR), 0)))
-    with_href = F.filter(tags, lambda t: t.rlike(_HREF))
+    hrefs = F.filter(F.transform(tags, _href_of), lambda h: h.isNotNull())
     exploded = pages.where(F.col("html").isNotNull()).select(
-        "page_id", F.posexplode(with_href).alias("position", "tag"))
+        "page_id", F.posexplode(hrefs).alias("position", "href"))
     return exploded.select("page_id", F.col("position").cast("int"),
-                           decode_entities(_href_of(F.col("tag"))).alias("href"))
+                           decode_entities(F.col("href")).alias("href"))
 
 
 def resolve_link(href: str | Column = "href", base_url: str = DEFAULT_BASE_URL) -> Column:

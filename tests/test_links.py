@@ -52,3 +52,14 @@ CASES = [("extract_links", jobs.extract_links), ("resolve_link", jobs.resolve_li
 def test_matches_sql(spark, request, which, name, job):
     base = request.getfixturevalue(which)
     assert assert_same(job(spark, base), base, sql(name)) > 0
+
+
+def test_attributes_are_read_in_order(spark):
+    # Markup made up for the test: an href-like text inside another attribute's
+    # value, attributes without white space between them, a quoted '>'.
+    page = ('<tbody><a title="see href=wrong" href="right.zip">x</a>'
+            '<a class="c"href=\'b.zip\'>y</a><a data-x="1>2" HREF=c.zip>z</a>'
+            '<a href>bare</a><abbr href="no.zip"></abbr></tbody>')
+    pages = spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")
+    got = [(r.position, r.href) for r in links.extract_links(pages).orderBy("position").collect()]
+    assert got == [(0, "right.zip"), (1, "b.zip"), (2, "c.zip")]
