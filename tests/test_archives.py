@@ -237,3 +237,13 @@ def test_salted_position_join_matches_broadcast(spark, small_dir, monkeypatch):
     salted = d.read_cargo(lines)
     assert broadcast.exceptAll(salted).count() == 0 and salted.exceptAll(broadcast).count() == 0
     assert salted.count() > 0
+
+
+def test_repeated_header_does_not_multiply_lines(spark):
+    # Lines made up for the test: the header of one file delivered twice.
+    lines = spark.createDataFrame([
+        ("a", "2019Carga_Conteinerizada.txt", 1, "IDCarga;CDMercadoriaConteinerizada;VLPesoCargaConteinerizada"),
+        ("a", "2019Carga_Conteinerizada.txt", 1, "IDCarga;CDMercadoriaConteinerizada;VLPesoCargaConteinerizada"),
+        ("a", "2019Carga_Conteinerizada.txt", 2, "5;0101;1,5"),
+    ], "archive string, member string, line_no long, line string")
+    assert delimited.read_container_items(lines).count() == 1
