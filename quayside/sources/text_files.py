@@ -31,9 +31,13 @@ def file_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[st
     return out
 
 
-def read_delimited_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_delimited_files(spark: SparkSession, paths: Sequence[str],
+                         multi_line: bool = False) -> DataFrame:
     """All rows of the given files as text columns named by each file's header.
 
+    ``multi_line`` lets quoted fields hold line breaks; such files cannot be
+    split, so each is then read by one task. Leave it off for files without them.
+
     Adds ``file`` (path), ``member`` (file name), ``source_year`` (the leading
     four digits of a dataset file name) and ``position`` (a struct ordering
     rows within a file). Header names spelled with accents and spaces are
@@ -47,7 +51,8 @@ def read_delimited_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame
     parts = []
     for names, files in layouts.items():
         schema = T.StructType([T.StructField(alias.get(n, n), T.StringType()) for n in names])
-        df = spark.read.options(**CSV_OPTIONS).schema(schema).csv(files)
+        df = (spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
+              .schema(schema).csv(files))
         parts.append(df.select(
             *[F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in schema.names],
             F.col("_metadata.file_path").alias("file"),
