@@ -152,3 +152,29 @@ def test_numeric_missing_token(spark):
                     measure_state("t", tokens).alias("s")).collect()
     assert [(r.v, r.s) for r in got] == [(None, "missing"), (Decimal("1.500000"), "parsed"),
                                          (None, "missing")]
+
+
+def test_item_join_under_skew(spark):
+    """A third of the cargo rows without id and a third on one hot id (rows made up for
+    the test); the item join keeps every cargo row and attaches the right roll-up."""
+    from quayside.operators import facts
+    cargo_rows = []
+    for i in range(300):
+        cargo_id = None if i % 3 == 0 else (7 if i % 3 == 1 else 1000 + i)
+        cargo_rows.append((cargo_id, 2019, i, "0101", "Conteinerizada", "1", None, None, None, None))
+    cargo = spark.createDataFrame(cargo_rows, "IDCarga long, source_year int, IDAtracacao long, "
+                                  "CDMercadoria string, CargaGeralAcondicionamento string, "
+                                  "VLPesoCargaBruta string, Sentido string, TipoOperacaoCarga string, "
+                                  "TEU string, QTCarga string")
+    item_rows = [(7, 2019, n, f"{n % 5:04d}", "1,5") for n in range(200)]
+    item_rows += [(None, 2019, 10_000 + n, "0001", "2") for n in range(50)]
+    items = spark.createDataFrame(item_rows, "IDCarga long, source_year int, line_no long, "
+                                  "CDMercadoriaConteinerizada string, VLPesoCargaConteinerizada string")
+    joined = facts.join_cargo_items(cargo, facts.item_rollup(items)).collect()
+    assert len(joined) == len(cargo_rows)
+    hot_codes = [f"{n % 5:04d}" for n in range(200)]
+    for r in joined:
+        if r.IDCarga == 7:
+            assert r.item_codes == hot_codes and r.item_weight == Decimal("300.000000")
+        else:
+            assert r.item_codes is None and r.item_weight is None
