@@ -83,7 +83,8 @@ def test_field_split_and_header_mapping(spark):
 
 
 CASES = [("scan_typed", jobs.scan_typed), ("scan_year_range", jobs.scan_year_range),
-         ("header_layout_audit", jobs.header_layout_audit)]
+         ("header_layout_audit", jobs.header_layout_audit), ("scan_delimited", jobs.scan_delimited),
+         ("sink_if_nonempty", jobs.sink_if_nonempty), ("sink_link_log", jobs.sink_link_log)]
 
 
 @pytest.mark.parametrize("name,job", CASES, ids=[c[0] for c in CASES])
