@@ -22,15 +22,42 @@ CSV_OPTIONS = {"sep": ";", "header": "true", "quote": '"', "escape": '"', "encod
                "mode": "PERMISSIVE", "enforceSchema": "true"}
 
 
+# Up to this many files, each header is read by its own small job (one line each);
+# beyond it, one job reads the first split of every file and keeps its first line.
+PER_FILE_HEADER_LIMIT = 64
+
+
 def file_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[str]]:
-    """The header names of each file; the CSV reader reads just its first line."""
+    """The header names of each file."""
+    if len(paths) <= PER_FILE_HEADER_LIMIT:
+        out = {}
+        for path in paths:
+            columns = (spark.read.options(sep=";", header="true", quote='"', escape='"')
+                       .csv(path).columns)
+            out[path] = [c.strip() for c in columns]
+        return out
+    first = (spark.read.text(list(paths))
+             .select(F.col("_metadata.file_path").alias("file"),
+                     F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("row"), "value")
+             .where(F.col("block") == 0)
+             .groupBy("file").agg(F.min_by("value", "row").alias("header")))
+    by_name = {_local_form(r.file): r.header for r in first.collect()}
     out = {}
     for path in paths:
-        columns = spark.read.options(sep=";", header="true", quote='"', escape='"').csv(path).columns
-        out[path] = [c.strip() for c in columns]
+        header = by_name.get(_local_form(path))
+        if header is not None:
+            out[path] = [h.strip() for h in header.rstrip("\r").split(";")]
     return out
 
 
+def _local_form(path: str) -> str:
+    """A path with any ``file:`` scheme written as a plain absolute path."""
+    if path.startswith("file:"):
+        return "/" + path[len("file:"):].lstrip("/")
+    return path
+
+
 def read_delimited_files(spark: SparkSession, paths: Sequence[str],
                          multi_line: bool = False) -> DataFrame:
     """All rows of the given files as text columns named by each file's header.

@@ -248,3 +248,20 @@ def test_repeated_header_does_not_multiply_lines(spark):
         ("a", "2019Carga_Conteinerizada.txt", 2, "5;0101;1,5"),
     ], "archive string, member string, line_no long, line string")
     assert delimited.read_container_items(lines).count() == 1
+
+
+def test_header_read_in_one_job_matches_per_file(spark, small_dir, tmp_path, monkeypatch):
+    from quayside.sources import text_files
+    lines = PortTables(spark, small_dir).archive_lines
+    paths = []
+    by_member = {}
+    for r in lines.where("line_no <= 3").orderBy("archive", "member", "line_no").collect():
+        by_member.setdefault((r.archive, r.member), []).append(r.line)
+    for i, ((_, member), rows) in enumerate(sorted(by_member.items())):
+        target = tmp_path / f"{i:03d}-{member}"
+        target.write_text("\n".join(rows) + "\n", encoding="utf-8")
+        paths.append(str(target))
+    per_file = text_files.file_headers(spark, paths)
+    monkeypatch.setattr(text_files, "PER_FILE_HEADER_LIMIT", 0)
+    one_job = text_files.file_headers(spark, paths)
+    assert one_job == per_file and len(per_file) == len(paths)
