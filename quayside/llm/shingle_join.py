@@ -7,6 +7,7 @@ sets have to do with each other:
 - Equal sets are joined once, through the smallest id among them.
 - Lists hold entries by position. The smaller set of a pair must have the shared element
   within a shorter stretch from its start; blocks of later positions are skipped.
+- Sets are described by a few bits each, which rule out most unlike pairs.
 - Every list has a pivot, with which all others are compared first. What is then linked
   needs no further comparison, since links carry over. For the remaining pairs the answers
   follow from the pivot's: Jaccard distances obey the triangle inequality, so two sets
@@ -38,6 +39,7 @@ LEAST = 85
 #: The frequency table: parts by an element's first byte, then slots by the next 16 bits.
 PARTS = 256
 BATCH_ELEMENTS = 2_000_000
+BITS = 1024
 
 
 def shingles(text: bytes, hashes: WordHashes, size: int = SHINGLE) -> np.ndarray:
@@ -86,7 +88,7 @@ def frequency_levels(docs: DataFrame) -> np.ndarray:
 
     levels = np.zeros((PARTS, 1 << 16), np.uint8)
     for part, own in (docs.select(text_bytes().alias("text")).mapInArrow(gather, "part int, keys binary, counts binary")
-                      .groupBy("part").applyInArrow(level, "part int, levels binary").toLocalIterator()):
+                      .groupBy("part").applyInArrow(level, "part int, levels binary").collect()):
         levels[part] = np.frombuffer(own, np.uint8)
     return levels.ravel()
 
@@ -94,7 +96,8 @@ def frequency_levels(docs: DataFrame) -> np.ndarray:
 def set_rows(docs: DataFrame) -> DataFrame:
     """Per document: ``n_shingles``, a 128-bit ``print`` of the set, and its rarest elements
     (``rare``) that other documents may hold too, of which the first ``near`` lie within the
-    stretch that the smaller set of a similar pair must share."""
+    stretch that the smaller set of a similar pair must share. ``bits`` tells for each of
+    ``BITS`` classes of elements whether the set holds an odd number of them."""
     shared = docs.sparkSession.sparkContext.broadcast(frequency_levels(docs))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,16 +110,31 @@ def set_rows(docs: DataFrame) -> DataFrame:
                 rare = np.argsort(level, kind="stable")[:size - -(-LEAST * size // 100) + 1]
                 near = size - -(-2 * LEAST * size // (100 + LEAST)) + 1
                 often = level[rare] > 0
+                bits = np.bincount((own & np.uint64(BITS - 1)).astype(np.int64), minlength=BITS) & 1
                 prints = np.array([own.sum(dtype=np.uint64), mix(own).sum(dtype=np.uint64)], np.uint64)
                 rows.append((name, size, prints.tobytes(), own[rare[often]].view(np.int64),
-                             int(often[:near].sum())))
+                             int(often[:near].sum()), np.packbits(bits).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(
-                    [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.int64()])],
-                names=["doc_id", "n_shingles", "print", "rare", "near"])
+                    [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.int64(), pa.list_(pa.int64())])],
+                names=["doc_id", "n_shingles", "print", "rare", "near", "bits"])
 
     return docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(
-        describe, "doc_id long, n_shingles long, print binary, rare array<bigint>, near long")
+        describe, "doc_id long, n_shingles long, print binary, rare array<bigint>, near long, "
+                  "bits array<bigint>")
+
+
+def possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose sets may be similar: each bit in which they disagree stands for an
+    element that only one of them has, and similar sets have few of those."""
+    def side(name: str) -> DataFrame:
+        return sets.select(F.col("doc_id").alias(name), F.struct("n_shingles", "bits").alias(f"{name}_set"))
+
+    one, other = F.col("a_set"), F.col("b_set")
+    apart = F.aggregate(F.zip_with(one["bits"], other["bits"], lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                        F.lit(0), lambda total, bits: total + bits)
+    return (pairs.join(side("a"), "a").join(side("b"), "b").filter(
+        (100 + LEAST) * apart <= (100 - LEAST) * (one["n_shingles"] + other["n_shingles"])).select("a", "b"))
 
 
 def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -151,15 +169,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     the document's own included) of every document."""
     sets = stored(set_rows(docs), "sets")
     equal = sets.filter("n_shingles > 0").groupBy("n_shingles", "print").agg(
-        F.min("doc_id").alias("first_id"), F.min_by(F.struct("rare", "near"), "doc_id").alias("set"))
+        F.min("doc_id").alias("first_id"), F.min_by(F.struct("rare", "near", "bits"), "doc_id").alias("set"))
+    distinct = equal.select(F.col("first_id").alias("doc_id"), "n_shingles", "set.bits")
     entries = stored(equal.select(F.col("first_id").alias("id"), F.col("n_shingles").alias("size"), F.posexplode(
         "set.rare").alias("place", "element"), F.col("set.near").alias("near")).select(
         "element", "id", "size", (F.col("place") < F.col("near")).alias("near")), "entries")
     lists = entries.groupBy("element").agg(F.min(F.struct("id", "size")).alias("pivot"),
                                            F.count("*").alias("n")).filter("n > 1").drop("n")
     listed = entries.join(lists, "element")
-    firsts = stored(listed.filter((F.col("id") != F.col("pivot.id")) & sizes_agree(F.col("size"), F.col("pivot.size")))
-                    .select(F.col("id").alias("a"), F.col("pivot.id").alias("b")).distinct(), "pairs")
+    firsts = listed.filter((F.col("id") != F.col("pivot.id")) & sizes_agree(F.col("size"), F.col("pivot.size"))).select(
+        F.col("id").alias("a"), F.col("pivot.id").alias("b")).distinct()
+    firsts = stored(possible(firsts, distinct), "pairs")
     involved = listed.select(F.col("id").alias("doc_id")).distinct()
     texts = stored(docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).join(involved, "doc_id", "left_semi")
                    .dropDuplicates(["doc_id"]), "texts")
@@ -181,7 +201,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         & (F.col("small.group") != F.col("large.group"))
         & (100 * F.col("small.size") >= LEAST * F.col("large.size"))
         & F.coalesce(F.abs(F.col("small.distance") - F.col("large.distance")) <= 1 - LEAST / 100 + 1e-9, F.lit(True)))
-    more = compare(rest.select(F.col("small.id").alias("a"), F.col("large.id").alias("b")).distinct(), texts)
+    rest = rest.select(F.col("small.id").alias("a"), F.col("large.id").alias("b")).distinct()
+    more = compare(stored(possible(rest, distinct), "rest"), texts)
     links = answers.filter("linked").select("a", "b").union(more.filter("linked").select("a", "b"))
     groups = connected_components(links)
     members = equal.select("n_shingles", "print", "first_id").join(
