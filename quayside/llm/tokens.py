@@ -8,7 +8,7 @@ from collections.abc import Iterable
 
 import numpy as np
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 
 class WordEncoder(dict):
