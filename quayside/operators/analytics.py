@@ -75,9 +75,11 @@ def forecast_monthly_berthings(fact: DataFrame, horizon_year: int | None = None,
     The yearly total follows a least-squares line over the region's years
     (the last total when there is one year); each month takes its share of
     all berthings in the history. ``history_until`` cuts the history, which
-    allows back-testing a known year.
+    allows back-testing a known year. Years without a yearly file of their own
+    hold only late rows of the next one and take no part.
     """
-    counts = region_month_counts(fact)
+    delivered = fact.select(F.col("source_year").alias("Ano")).distinct()
+    counts = region_month_counts(fact).join(delivered, "Ano", "left_semi")
     if history_until is not None:
         counts = counts.where(F.col("Ano") <= history_until)
     yearly = counts.groupBy("region", "Ano").agg(F.sum("berthings").alias("total"))

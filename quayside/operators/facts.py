@@ -39,8 +39,12 @@ def join_berthing_times(berthings: DataFrame, times: DataFrame) -> DataFrame:
     """Inner join of berthings and durations on file year and berthing id.
 
     Repeated rows multiply; rows without a partner in their own yearly file
-    vanish. Columns: the berthing columns, then the duration columns.
+    vanish. Columns: the berthing columns, then the duration columns; a name that
+    both sides use besides the key gets the endings ``_x`` and ``_y``.
     """
+    shared = (set(berthings.columns) & set(times.columns)) - set(BERTHING_KEY)
+    berthings = berthings.withColumnsRenamed({c: f"{c}_x" for c in shared})
+    times = times.withColumnsRenamed({c: f"{c}_y" for c in shared})
     joined = berthings.join(times, on=BERTHING_KEY, how="inner")
     return joined.select(*_ordered(berthings, times, BERTHING_KEY))
 
@@ -115,27 +119,10 @@ def agg_strict_sum(items: DataFrame) -> DataFrame:
     return item_rollup(items).select(*CARGO_KEY, F.col("item_weight").alias("weight"))
 
 
-NULL_SPREAD = 256
-
-
-def spread_nulls(df: DataFrame, key: str) -> Column:
-    """A join-key companion that scatters rows whose ``key`` is null.
-
-    Null keys never match, but a shuffle would still send every one of them
-    to the same partition. Giving null-key rows a hashed bucket (and every
-    other row 0, as on the partner side) spreads them over the shuffle
-    without a second scan of the table.
-    """
-    bucket = 1 + F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(NULL_SPREAD))
-    return F.when(F.col(key).isNull(), bucket).otherwise(F.lit(0))
-
-
 def join_cargo_items(cargo: DataFrame, rollup: DataFrame) -> DataFrame:
     """Left join of cargo to the item roll-up; the cargo row count never changes."""
-    rollup = rollup.select(*CARGO_KEY, "item_codes", "item_weight").withColumn("_spread", F.lit(0))
-    left = cargo.withColumn("_spread", spread_nulls(cargo, "IDCarga"))
-    joined = left.join(rollup, on=CARGO_KEY + ["_spread"], how="left")
-    return joined.select(*cargo.columns, "item_codes", "item_weight")
+    rollup = rollup.select(*CARGO_KEY, "item_codes", "item_weight")
+    return cargo.join(rollup, on=CARGO_KEY, how="left").select(*cargo.columns, "item_codes", "item_weight")
 
 
 def drop_helpers(joined: DataFrame) -> DataFrame:
@@ -183,8 +170,3 @@ def fact_cargo(cargo: DataFrame, berthings: DataFrame, items: DataFrame,
     select += [F.col("Mes"), F.col("Ano"), *[F.col(c) for c in carry],
                net_weight().alias(NET_WEIGHT)]
     return joined.select(*select)
-
-
-def with_month(df: DataFrame, source: str = "Mes", name: str = "month") -> DataFrame:
-    """Add the calendar month number of the month text."""
-    return df.withColumn(name, month_number(source))

@@ -18,9 +18,9 @@ _COMMENT = r"(?s)<!--.*?-->"
 _TBODY = r"(?is)<tbody(?=[\s>/]).*?</tbody\s*>"
 # An <a> start tag: '<a', then (after white space or '/') quoted strings or other
 # characters up to the closing '>'; a '>' inside quotes does not end the tag.
-_ANCHOR = r"""(?i)<a(?:[\s/](?:"[^"]*"|'[^']*'|[^'">])*)?>"""
+_ANCHOR = r"""(?i)<a(?:[\s/](?:"[^"]*+"|'[^']*+'|[^'">]++)*+)?>"""
 # One attribute of a tag: a name, optionally '=' and a quoted or bare value.
-_ATTRIBUTE = r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?"""
+_ATTRIBUTE = r"""([^\s"'>/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"'>]++))?"""
 
 # Character references decoded in an href: &lt; &gt; &quot; &#39; then &amp;.
 _ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&"))

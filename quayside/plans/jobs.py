@@ -24,6 +24,7 @@ from quayside.sources import archives as archive_source
 from quayside.sources import delimited
 from quayside.sources.tables import PortTables
 from quayside.streaming import monthly
+from quayside.streaming.ingest import ANY_AGE
 
 
 def _fact_berthing(t: PortTables) -> DataFrame:
@@ -237,7 +238,7 @@ def cross_year_id_reuse(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duplicate_row_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact repeated rows of the four delivered datasets."""
-    t = PortTables(spark, base_dir, spread=False)
+    t = PortTables(spark, base_dir)
     return audits.duplicate_row_audit({"berthings": t.berthings,
                                        "berthing_times": t.berthing_times,
                                        "cargo": t.cargo, "container_items": t.container_items})
@@ -417,8 +418,9 @@ def stream_monthly_berthings(spark: SparkSession, base_dir: str,
 
     def stream(name: str) -> DataFrame:
         schema = getattr(t, name).schema
-        return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-                .parquet(base_dir))
+        # The braces make a pattern of the name, which takes a single file or a folder of them.
+        return (spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
+                .parquet(f"{base_dir.rstrip('/')}/{{{name}}}.parquet"))
 
     query = monthly.start_monthly_berthings(stream("berthings"), stream("berthing_times"),
                                             store, f"{store}/_checkpoint")

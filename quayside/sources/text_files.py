@@ -9,6 +9,7 @@ rows as they stand in the file without numbering them one by one.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,20 +23,8 @@ CSV_OPTIONS = {"sep": ";", "header": "true", "quote": '"', "escape": '"', "encod
                "mode": "PERMISSIVE", "enforceSchema": "true"}
 
 
-# Up to this many files, each header is read by its own small job (one line each);
-# beyond it, one job reads the first split of every file and keeps its first line.
-PER_FILE_HEADER_LIMIT = 64
-
-
 def file_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[str]]:
-    """The header names of each file."""
-    if len(paths) <= PER_FILE_HEADER_LIMIT:
-        out = {}
-        for path in paths:
-            columns = (spark.read.options(sep=";", header="true", quote='"', escape='"')
-                       .csv(path).columns)
-            out[path] = [c.strip() for c in columns]
-        return out
+    """The header names of each file, from the first lines read in one job."""
     first = (spark.read.text(list(paths))
              .select(F.col("_metadata.file_path").alias("file"),
                      F.col("_metadata.file_block_start").alias("block"),
@@ -47,7 +36,7 @@ def file_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[st
     for path in paths:
         header = by_name.get(_local_form(path))
         if header is not None:
-            out[path] = [h.strip() for h in header.rstrip("\r").split(";")]
+            out[path] = [h.strip() for h in next(csv.reader([header.rstrip("\r")], delimiter=";"))]
     return out
 
 

@@ -44,3 +44,8 @@ def odd_dir():
 @pytest.fixture(scope="session")
 def medium_dir():
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return os.path.join(data_root(), "sf0.1")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from quayside.functions.locations import canonical_region
@@ -112,4 +113,13 @@ def test_imputation_beats_global_mean_on_held_out_waits(spark, medium_dir):
     mean_known = masked.where("not _held").agg(F.avg(F.col("_truth").cast("double"))).first()[0]
     errors = joined.agg(F.avg(F.abs(F.col("v") - F.col("t"))).alias("model"),
                         F.avg(F.abs(F.col("t") - F.lit(mean_known))).alias("base")).first()
-    assert errors.model <= errors.base * 1.05
+    assert errors.model < errors.base
+
+
+@pytest.mark.parametrize("year", [2019, 2020, 2021])
+def test_country_forecast_is_close_to_known_years(spark, large_dir, year):
+    fact = jobs.fact_berthing(spark, large_dir)
+    seen = analytics.region_month_counts(fact).where(F.col("Ano") == year).agg(F.sum("berthings")).first()[0]
+    forecast = analytics.forecast_monthly_berthings(fact, history_until=year - 1)
+    predicted = forecast.agg(F.sum("forecast")).first()[0]
+    assert abs(predicted - seen) <= 0.15 * seen

@@ -230,16 +230,6 @@ def test_member_filter_skips_other_members(spark, small_dir):
     assert chosen.count() > 0
 
 
-def test_salted_position_join_matches_broadcast(spark, small_dir, monkeypatch):
-    from quayside.sources import delimited as d
-    lines = PortTables(spark, small_dir).archive_lines
-    broadcast = d.read_cargo(lines)
-    monkeypatch.setattr(d, "MAX_BROADCAST_FILES", 0)
-    salted = d.read_cargo(lines)
-    assert broadcast.exceptAll(salted).count() == 0 and salted.exceptAll(broadcast).count() == 0
-    assert salted.count() > 0
-
-
 def test_repeated_header_does_not_multiply_lines(spark):
     # Lines made up for the test: the header of one file delivered twice.
     lines = spark.createDataFrame([
@@ -250,18 +240,33 @@ def test_repeated_header_does_not_multiply_lines(spark):
     assert delimited.read_container_items(lines).count() == 1
 
 
-def test_header_read_in_one_job_matches_per_file(spark, small_dir, tmp_path, monkeypatch):
+def test_quoted_headers_map_for_any_number_of_files(spark, tmp_path):
     from quayside.sources import text_files
-    lines = PortTables(spark, small_dir).archive_lines
     paths = []
-    by_member = {}
-    for r in lines.where("line_no <= 3").orderBy("archive", "member", "line_no").collect():
-        by_member.setdefault((r.archive, r.member), []).append(r.line)
-    for i, ((_, member), rows) in enumerate(sorted(by_member.items())):
-        target = tmp_path / f"{i:03d}-{member}"
-        target.write_text("\n".join(rows) + "\n", encoding="utf-8")
+    for i in range(70):
+        target = tmp_path / f"{i:03d}.txt"
+        target.write_text('"IDCarga";"a;b";"say ""hi"""\n1;2;3\n', encoding="utf-8")
         paths.append(str(target))
-    per_file = text_files.file_headers(spark, paths)
-    monkeypatch.setattr(text_files, "PER_FILE_HEADER_LIMIT", 0)
-    one_job = text_files.file_headers(spark, paths)
-    assert one_job == per_file and len(per_file) == len(paths)
+    for some in (paths[:1], paths):
+        assert text_files.file_headers(spark, some) == {p: ["IDCarga", "a;b", 'say "hi"'] for p in some}
+
+
+def test_long_fields_split(spark):
+    long = "x" * 100_000
+    rows = spark.createDataFrame([(f'"{long}";2;"a""b"',), (f"{long};2;{long}",), (f'"{long};2',)], "line string")
+    split = [r[0] for r in rows.select(delimited.split_fields(F.col("line"))).collect()]
+    assert split == [[long, "2", 'a"b'], [long, "2", long], [f'"{long}', "2"]]
+
+
+def test_a_load_without_one_fact_leaves_the_store_alone(spark, small_dir, tmp_path):
+    t, store = PortTables(spark, small_dir), str(tmp_path / "store")
+    assert load.load_years(spark, t.archive_manifest, t.archives, store).first().status == "success"
+    names = ("fact_berthing", "fact_cargo")
+    before = {n: spark.read.parquet(f"{store}/{n}").collect() for n in names}
+    for missing, status in ((r"[0-9]Carga\.zip$", "empty_cargo"), (r"TemposAtracacao\.zip$", "empty_berthing")):
+        fewer = t.archives.where(~F.col("path").rlike(missing))
+        row = load.load_years(spark, t.archive_manifest, fewer, store).first()
+        assert (row.status, row.berthing_rows, row.cargo_rows) == (status, 0, 0)
+    spark.catalog.clearCache()
+    for n in names:
+        assert sorted(map(str, spark.read.parquet(f"{store}/{n}").collect())) == sorted(map(str, before[n]))

@@ -63,3 +63,10 @@ def test_attributes_are_read_in_order(spark):
     pages = spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")
     got = [(r.position, r.href) for r in links.extract_links(pages).orderBy("position").collect()]
     assert got == [(0, "right.zip"), (1, "b.zip"), (2, "c.zip")]
+
+
+def test_long_tags_are_read(spark):
+    long = "x" * 100_000
+    page = f"<tbody><a {long} href=a.zip>1</a><a title='{long}' href='b.zip'>2</a><a href={long}>3</a></tbody>"
+    found = links.extract_links(spark.createDataFrame([(1, page)], "page_id long, html string")).collect()
+    assert [r.href for r in found] == ["a.zip", "b.zip", long]

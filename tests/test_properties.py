@@ -116,7 +116,7 @@ def test_report_pushes_year_filter_to_the_scan(spark, small_dir):
 def test_repartitioning_changes_nothing(spark, odd_dir):
     from quayside.operators import facts
     from quayside.sources.tables import PortTables
-    t = PortTables(spark, odd_dir, spread=False)
+    t = PortTables(spark, odd_dir)
     a = facts.fact_cargo(t.cargo, t.berthings, t.container_items)
     b = facts.fact_cargo(t.cargo.repartition(7), t.berthings.repartition(3),
                          t.container_items.repartition(11, "CDMercadoriaConteinerizada"))
