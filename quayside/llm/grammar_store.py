@@ -128,7 +128,7 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
                 some = batch.slice(low, 500)
-                encoded = word_encoder(tokenizer_file).encode(some.column("text").to_pylist())
+                encoded = word_encoder(tokenizer_file).encode(some.column("text"))
                 for name, ids in zip(some.column("doc_id").to_pylist(), encoded, strict=True):
                     names.append(name)
                     parts.append(ids + end)

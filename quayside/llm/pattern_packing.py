@@ -41,7 +41,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int,
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
                 some = batch.slice(low, 500)
-                texts = word_encoder(tokenizer_file).encode(some.column("text").to_pylist())
+                texts = word_encoder(tokenizer_file).encode(some.column("text"))
                 rows = [(name, start // 4, len(ids) // 4 + 1, (ids + end)[start:start + 4 * capacity])
                         for name, ids in zip(some.column("doc_id").to_pylist(), texts, strict=True)
                         for start in range(0, len(ids) + 4, 4 * capacity)]

@@ -4,15 +4,25 @@ from __future__ import annotations
 
 import functools
 import os
-from collections.abc import Iterable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 CACHED_WORDS = 1_000_000
+#: So many new words are encoded in one call.
+GROUP = 1000
+SIGNS = ",.;:!?"
+
+
+def plain(word: str) -> bool:
+    """Whether a word has only letters that no tokenizer splits or combines (up to U+012F)."""
+    return word.isalpha() and (word.isascii() or max(word) < "\u0130")
 
 
 class WordEncoder(dict):
-    """Encodes texts with a tokenizer whose tokens never span white space.
+    """Encodes texts with a tokenizer that drops case and white space and whose tokens
+    never span white space, nor a letter and a sign.
 
     Each word is encoded once and its ids are kept as little-endian unsigned
     32-bit integers, so a text's ids are those of its words joined together.
@@ -23,16 +33,50 @@ class WordEncoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        vocabulary, suffix = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
-    def encode(self, texts: Iterable[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self) > CACHED_WORDS:
             self.clear()
-        new = list(set().union(*split) - self.keys())
-        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(
-                new, add_special_tokens=False), strict=True):
+        self.learn([word for word in words if word not in self])
+        ids = pa.array([self[word] for word in words], pa.large_binary()).take(coded.indices)
+        _, ends, joined = ids.buffers()
+        words_before = np.r_[0, np.cumsum(pc.list_value_length(split).to_numpy())]
+        bounds = np.frombuffer(ends, np.int64)[words_before].tolist() if len(ids) else []
+        return [joined[low:high].to_pybytes() for low, high in zip(bounds, bounds[1:], strict=False)]
+
+    def learn(self, words: list[str]) -> None:
+        """Add words. Those of plain letters but for signs at the end are put together from both."""
+        stems = {word: stem for word in words if plain(stem := word.rstrip(SIGNS))}
+        lower = {stem.lower() for stem in stems.values()}
+        self.learn_stems([stem for stem in lower if stem not in self])
+        signs = {word[len(stem):] for word, stem in stems.items()}
+        self.learn_alone([*(word for word in words if word not in stems), *(sign for sign in signs if sign not in self)])
+        for word, stem in stems.items():
+            self[word] = self[stem.lower()] + self[word[len(stem):]]
+
+    def learn_stems(self, stems: list[str]) -> None:
+        """Add plain words, many to a call; the ids that end a word tell them apart."""
+        groups = [stems[low:low + GROUP] for low in range(0, len(stems), GROUP)]
+        for group, encoding in zip(groups, self.tokenizer.encode_batch_fast(
+                list(map(" ".join, groups)), add_special_tokens=False), strict=True):
+            ids = np.array(encoding.ids, "<u4")
+            bounds = [0, *(4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()]
+            if len(bounds) != len(group) + 1:  # a tokenizer without ids of that kind
+                self.learn_alone(group)
+                continue
+            joined = ids.tobytes()
+            for word, low, high in zip(group, bounds, bounds[1:], strict=False):
+                self[word] = joined[low:high]
+
+    def learn_alone(self, words: list[str]) -> None:
+        for word, encoding in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
             self[word] = np.array(encoding.ids, "<u4").tobytes()
-        return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
 @functools.lru_cache(maxsize=2)
