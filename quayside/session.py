@@ -72,8 +72,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     path = tempfile.mkdtemp(prefix="quayside-checkpoint-")
     sc.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
-    return sc.getCheckpointDir() or path
+    return sc.getCheckpointDir()
 
 
 def run_dir(spark: SparkSession, label: str) -> str:
