@@ -2,13 +2,13 @@
 
 The training part of the corpus is counted. Word pairs go into a Bloom filter under
 each power of two that their count reaches, so repeated membership probes read a
-pair's count back, rounded down. The filter is broadcast; a token's probability mixes
-the pair's share of its first word with the word's own share. Words never seen in
-training count as one unknown word, whose share is that of the words seen once.
+pair's count back, rounded down. A token's probability mixes the pair's share of its
+first word with the word's own share. Words never seen in training count as one
+unknown word, whose share is that of the words seen once.
 
-The filter has at most ``FILTER_BYTES``. It is built in segments by hash; each holds
-the pairs seen at least ``LEAST_COUNT`` times, or more often where those would not fit
-at ``BITS`` bits an entry. All other counts are exact and cover the whole corpus.
+The filter holds every pair, also those seen once. It is cut into segments by hash, as
+many as the corpus needs for each to stay small. A segment is built and probed in one
+task, to which all chunks of text send their pairs, so the whole filter is in no one place.
 
 Defined cases: a null text counts as empty and has only its end token; repeated rows
 are scored each; without training text every word is unknown; extra columns are ignored.
@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +31,11 @@ from quayside.llm.common import WordHashes, documents, mix, split_words, stored,
 
 CHUNK_TOKENS = 1_000_000
 PAIR_WEIGHT = 0.2
-FILTER_BYTES = 64 << 20
+#: Segments there are at least, a power of two, and chunks of text for each where there are more.
 SEGMENTS = 256
-LEAST_COUNT = 2
+SEGMENT_CHUNKS = 4
+#: Bytes by which tasks tell pairs apart: the highest of the hash.
+KEY_BYTES = 6
 BITS = 10
 PROBES = 5
 #: The token after each text; no word contains a line break.
@@ -117,82 +120,77 @@ def word_rows(chunks: DataFrame) -> DataFrame:
     return chunks.mapInArrow(count, "chunk long, word long, n long")
 
 
-def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    keys, starts = np.unique(keys[order], return_index=True)
-    return keys, np.add.reduceat(counts[order], starts) if len(keys) else counts
-
-
-def place(pairs: np.ndarray, level: int, probe: int, size: np.ndarray | int) -> np.ndarray:
+def place(pairs: np.ndarray, level: int, probe: int, size: int) -> np.ndarray:
     """The bit that a probe reads for each pair at one level, in a segment of ``size`` bits."""
     salt = np.uint64((level * PROBES + probe + 1) * 0xD6E8FEB86659FD93 % (1 << 64))
-    return mix(pairs ^ salt) % np.asarray(size, np.uint64)
+    return mix(pairs ^ salt) % np.uint64(size)
 
 
-def segment(pairs: np.ndarray, counts: np.ndarray) -> tuple[int, np.ndarray]:
-    """The least count held and the bits of one segment."""
-    room = 8 * FILTER_BYTES // SEGMENTS // BITS
-    least = LEAST_COUNT
-    while (levels := np.where(counts >= least, np.log2(np.maximum(counts // least, 1)).astype(int) + 1, 0)
-           ).sum() > room:
-        least *= 2
-    size = -(-max(64, BITS * int(levels.sum())) // 8) * 8
-    bits = np.zeros(size, bool)
-    for level in range(1, int(levels.max(initial=0)) + 1):
-        for probe in range(PROBES):
-            bits[place(pairs[levels >= level], level, probe, size)] = True
-    return least, np.packbits(bits)
+class PairFilter:
+    """One segment of the filter, with ``BITS`` bits for each power of two that a count reaches."""
 
+    def __init__(self, pairs: np.ndarray, counts: np.ndarray):
+        levels = np.frexp(counts)[1]  # 0 for 0, 1 for 1, 2 for up to 3, 3 for up to 7 and so on
+        self.bits = np.zeros(max(64, BITS * int(levels.sum())), bool)
+        for level in range(1, int(levels.max(initial=0)) + 1):
+            for probe in range(PROBES):
+                self.bits[place(pairs[levels >= level], level, probe, len(self.bits))] = True
 
-class PairFilter:
-    """All segments in one array of bytes."""
-
-    def __init__(self, rows: list[tuple[int, int, bytes]]):
-        parts = {number: (least, np.frombuffer(bits, np.uint8)) for number, least, bits in rows}
-        parts = [parts.get(number, (1, np.zeros(8, np.uint8))) for number in range(SEGMENTS)]
-        self.least = np.array([least for least, _ in parts], np.int64)
-        self.size = np.array([8 * len(bits) for _, bits in parts], np.uint64)
-        self.start = np.r_[0, np.cumsum(self.size)[:-1]].astype(np.uint64)
-        self.bits = np.concatenate([bits for _, bits in parts])
-
-    def counts(self, pairs: np.ndarray) -> np.ndarray:
-        """Counts rounded down to the least count times a power of two; 0 if not held."""
-        found, open_ = np.zeros(len(pairs), np.int64), np.arange(len(pairs))
-        part = (pairs >> np.uint64(56)).astype(np.int64)
+    def levels(self, pairs: np.ndarray) -> np.ndarray:
+        """How many powers of two, from 1 on, each pair's count reaches; 0 if not held."""
+        found, open_ = np.zeros(len(pairs), np.uint8), np.arange(len(pairs))
         for level in range(1, 64):
             for probe in range(PROBES):
                 # One probe at a time, so that most absent pairs take only one or two.
-                own = part[open_]
-                at = self.start[own] + place(pairs[open_], level, probe, self.size[own])
-                bit = self.bits[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8)) & 1
-                open_ = open_[bit.astype(bool)]
+                open_ = open_[self.bits[place(pairs[open_], level, probe, len(self.bits))]]
             if not len(open_):
                 break
-            found[open_] = self.least[part[open_]] << (level - 1)
+            found[open_] = level
         return found
 
 
-def pair_filter(chunks: DataFrame) -> PairFilter:
-    """Count all training word pairs and build the filter, a segment in each group."""
+def packed(pairs: np.ndarray) -> bytes:
+    """The highest bytes of sorted hashes, all first bytes before all second ones: these compress."""
+    return pairs.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - KEY_BYTES:].T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    whole = np.zeros((len(data) // KEY_BYTES, 8), np.uint8)
+    whole[:, 8 - KEY_BYTES:] = np.frombuffer(data, np.uint8).reshape(KEY_BYTES, -1).T
+    return whole.view("<u8").ravel()
+
+
+def pair_levels(chunks: DataFrame) -> DataFrame:
+    """What the filter of all training word pairs says of each chunk's distinct pairs: per
+    ``chunk`` and ``segment`` a byte for each pair, in the order of their hashes."""
+    segments = SEGMENTS
+    while segments * SEGMENT_CHUNKS < chunks.count():
+        segments *= 2
+    shift = np.uint64(65 - segments.bit_length())
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, chunk in chunks_of(batches):
-            pairs, counts = np.unique(chunk.pairs()[chunk.trained], return_counts=True)
-            ends = np.searchsorted(pairs >> np.uint64(56), np.arange(SEGMENTS + 1))
+        for name, chunk in chunks_of(batches):
+            pairs, codes = np.unique(chunk.pairs(), return_inverse=True)
+            counts = np.bincount(codes[chunk.trained], minlength=len(pairs)).astype(np.uint32)
+            ends = np.searchsorted(pairs >> shift, np.arange(segments + 1))
+            spans = list(zip(ends, ends[1:], strict=False))
             yield pa.RecordBatch.from_pydict({
-                "segment": pa.array(range(SEGMENTS), pa.int32()),
-                "pairs": [pairs[a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)],
-                "counts": [counts[a:b].astype(np.uint32).tobytes() for a, b in zip(ends, ends[1:], strict=False)]})
+                "chunk": pa.array(np.full(segments, name)), "segment": pa.array(range(segments), pa.int32()),
+                "pairs": [packed(pairs[a:b]) for a, b in spans],
+                "counts": [counts[a:b].tobytes() for a, b in spans]})
 
-    def build(table: pa.Table) -> pa.Table:
-        keys = np.frombuffer(b"".join(table["pairs"].to_pylist()), np.uint64)
-        least, bits = segment(*summed(keys, np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32)
-                                      .astype(np.int64)))
-        return pa.table({"segment": table["segment"][:1], "least": pa.array([least], pa.int64()),
-                         "bits": [bits.tobytes()]})
+    def probe(table: pa.Table) -> pa.Table:
+        keys = [unpacked(pairs) for pairs in table["pairs"].to_pylist()]
+        pairs, codes = np.unique(np.concatenate(keys), return_inverse=True)
+        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32)
+        counts = np.bincount(codes, counts, len(pairs)).astype(np.int64)
+        levels = PairFilter(pairs, counts).levels(pairs)[codes]
+        ends = np.cumsum([len(own) for own in keys])
+        return pa.table({"chunk": table["chunk"], "segment": table["segment"], "levels": pa.array(
+            [own.tobytes() for own in np.split(levels, ends[:-1])], pa.binary())})
 
-    return PairFilter(chunks.mapInArrow(gather, "segment int, pairs binary, counts binary")
-                      .groupBy("segment").applyInArrow(build, "segment int, least long, bits binary").collect())
+    return (chunks.mapInArrow(gather, "chunk long, segment int, pairs binary, counts binary")
+            .groupBy("segment").applyInArrow(probe, "chunk long, segment int, levels binary"))
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -208,16 +206,19 @@ def score_documents(docs: DataFrame) -> DataFrame:
     total, known, once = (value or 0 for value in words.filter("count > 0").agg(
         F.sum("count"), F.count("*"), F.sum((F.col("count") == 1).cast("long"))).first())
     unknown = (once + 1) / (total + 2)
-    held = docs.sparkSession.sparkContext.broadcast(pair_filter(chunks))
 
-    def score(own: pa.Table, counts: pa.Table) -> pa.Table:
+    def score(own: pa.Table, facts: pa.Table) -> pa.Table:
         chunk = Chunk.read(own.to_pylist()[0])
+        counts = facts.filter(pc.is_valid(facts["word"]))
+        levels = facts.filter(pc.is_valid(facts["segment"])).sort_by("segment")["levels"].to_pylist()
+        levels = np.frombuffer(b"".join(levels), np.uint8).astype(np.int64)
+        held = (1 << levels >> 1)[np.unique(chunk.pairs(), return_inverse=True)[1]]
         order = np.argsort(counts["word"].to_numpy().view(np.uint64))
         count = counts["count"].to_numpy()[order]
         token = count[chunk.codes]
         alone = np.where(count > 0, (1 - unknown) * count / max(total, 1), unknown)[chunk.codes]
         context = count[chunk.before()]
-        pair = np.minimum(held.value.counts(chunk.pairs()), np.minimum(token, context))
+        pair = np.minimum(held, np.minimum(token, context))
         mixed = (1 - PAIR_WEIGHT) * alone + PAIR_WEIGHT * pair / np.maximum(context, 1)
         starts = np.cumsum(chunk.lengths) - chunk.lengths
         base = np.log10((count + 1) / (total + known + 1))[chunk.codes]
@@ -228,7 +229,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
             "base_score": np.add.reduceat(base, starts),
             "score": np.add.reduceat(np.log10(np.where(context > 0, mixed, alone)), starts)})
 
-    asked = rows.select("chunk", "word").join(words, "word")
+    asked = rows.select("chunk", "word").join(words, "word").unionByName(
+        pair_levels(chunks), allowMissingColumns=True)
     return chunks.groupBy("chunk").cogroup(asked.groupBy("chunk")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                "base_score double, score double")
