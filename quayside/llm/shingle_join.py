@@ -1,7 +1,7 @@
 """Near-duplicate groups: an exact Jaccard join of word-shingle sets that skips by set relations.
 
-Two sets with a Jaccard similarity of at least 0.85 share one of the rarest few
-elements of each, so every set is listed under those only. The work is cut by what
+Two sets with a Jaccard similarity of at least a given limit share one of the rarest
+few elements of each, so every set is listed under those only. The work is cut by what
 sets have to do with each other:
 
 - Equal sets are joined once, through the smallest id among them.
@@ -33,22 +33,19 @@ from pyspark.sql import functions as F
 from quayside.llm.common import WordHashes, documents, gram_hashes, mix, split_words, stored, text_bytes
 from quayside.llm.components import connected_components
 
-SHINGLE = 4
-#: Least similarity, in hundredths.
-LEAST = 85
 #: The frequency table: parts by an element's first byte, then slots by the next 16 bits.
 PARTS = 256
 BATCH_ELEMENTS = 2_000_000
 BITS = 1024
 
 
-def shingles(text: bytes, hashes: WordHashes, size: int = SHINGLE) -> np.ndarray:
+def shingles(text: bytes, hashes: WordHashes, size: int) -> np.ndarray:
     """The distinct shingles of a text as sorted hashes."""
     words = hashes.of(split_words(text))
     return np.unique(gram_hashes(words, min(size, len(words)))) if len(words) else words
 
 
-def frequency_levels(docs: DataFrame) -> np.ndarray:
+def frequency_levels(docs: DataFrame, shingle: int) -> np.ndarray:
     """By slot, how many documents hold the most frequent element there: 0 for one, then
     1 for up to 3, 2 for up to 7 and so on. 16 MB for any number of documents."""
 
@@ -67,7 +64,7 @@ def frequency_levels(docs: DataFrame) -> np.ndarray:
 
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                sets.append(shingles(text, hashes))
+                sets.append(shingles(text, hashes, shingle))
                 size += len(sets[-1])
                 if size >= BATCH_ELEMENTS:
                     yield pack()
@@ -93,22 +90,22 @@ def frequency_levels(docs: DataFrame) -> np.ndarray:
     return levels.ravel()
 
 
-def set_rows(docs: DataFrame) -> DataFrame:
+def set_rows(docs: DataFrame, shingle: int, least: int) -> DataFrame:
     """Per document: ``n_shingles``, a 128-bit ``print`` of the set, and its rarest elements
     (``rare``) that other documents may hold too, of which the first ``near`` lie within the
     stretch that the smaller set of a similar pair must share. ``bits`` tells for each of
     ``BITS`` classes of elements whether the set holds an odd number of them."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequency_levels(docs))
+    shared = docs.sparkSession.sparkContext.broadcast(frequency_levels(docs, shingle))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, levels = WordHashes(), shared.value
         for batch in batches:
             rows = []
             for name, text in zip(*map(pa.Array.to_pylist, batch.columns), strict=True):
-                own = shingles(text, hashes)
+                own = shingles(text, hashes, shingle)
                 level, size = levels[own >> np.uint64(40)], len(own)
-                rare = np.argsort(level, kind="stable")[:size - -(-LEAST * size // 100) + 1]
-                near = size - -(-2 * LEAST * size // (100 + LEAST)) + 1
+                rare = np.argsort(level, kind="stable")[:size - -(-least * size // 100) + 1]
+                near = size - -(-2 * least * size // (100 + least)) + 1
                 often = level[rare] > 0
                 bits = np.bincount((own & np.uint64(BITS - 1)).astype(np.int64), minlength=BITS) & 1
                 prints = np.array([own.sum(dtype=np.uint64), mix(own).sum(dtype=np.uint64)], np.uint64)
@@ -124,7 +121,7 @@ def set_rows(docs: DataFrame) -> DataFrame:
                   "bits array<bigint>")
 
 
-def possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def possible(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
     """The pairs whose sets may be similar: each bit in which they disagree stands for an
     element that only one of them has, and similar sets have few of those."""
     def side(name: str) -> DataFrame:
@@ -134,10 +131,10 @@ def possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     apart = F.aggregate(F.zip_with(one["bits"], other["bits"], lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                         F.lit(0), lambda total, bits: total + bits)
     return (pairs.join(side("a"), "a").join(side("b"), "b").filter(
-        (100 + LEAST) * apart <= (100 - LEAST) * (one["n_shingles"] + other["n_shingles"])).select("a", "b"))
+        (100 + least) * apart <= (100 - least) * (one["n_shingles"] + other["n_shingles"])).select("a", "b"))
 
 
-def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def compare(pairs: DataFrame, texts: DataFrame, shingle: int, least: int) -> DataFrame:
     """Add ``linked`` and the Jaccard ``distance`` to pairs of documents ``a`` and ``b``."""
     def similarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, kept = WordHashes(), {}
@@ -146,13 +143,13 @@ def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             common, either = [], []
             for name, text, other in zip(b, right, left, strict=True):
                 if name not in kept:
-                    kept = {name: shingles(text, hashes)}  # rows of one partner mostly follow each other
-                one, two = kept[name], shingles(other, hashes)
+                    kept = {name: shingles(text, hashes, shingle)}  # rows of one partner mostly follow each other
+                one, two = kept[name], shingles(other, hashes, shingle)
                 common.append(len(np.intersect1d(one, two, assume_unique=True)))
                 either.append(len(one) + len(two) - common[-1])
             common, either = np.array(common, np.int64), np.array(either, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(100 * common >= LEAST * either),
+                [pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(100 * common >= least * either),
                  pa.array(1 - common / np.maximum(either, 1))], names=["a", "b", "linked", "distance"])
 
     left, right = texts.toDF("a", "left"), texts.toDF("b", "right")
@@ -160,14 +157,15 @@ def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         similarity, "a long, b long, linked boolean, distance double")
 
 
-def sizes_agree(one: Column, other: Column) -> Column:
-    return 100 * F.least(one, other) >= LEAST * F.greatest(one, other)
+def sizes_agree(one: Column, other: Column, least: int) -> Column:
+    return 100 * F.least(one, other) >= least * F.greatest(one, other)
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle: int, least: int) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id reachable by links,
-    the document's own included) of every document."""
-    sets = stored(set_rows(docs), "sets")
+    the document's own included) of every document. Documents are linked if their sets of
+    runs of ``shingle`` words have a similarity of at least ``least`` hundredths."""
+    sets = stored(set_rows(docs, shingle, least), "sets")
     equal = sets.filter("n_shingles > 0").groupBy("n_shingles", "print").agg(
         F.min("doc_id").alias("first_id"), F.min_by(F.struct("rare", "near", "bits"), "doc_id").alias("set"))
     distinct = equal.select(F.col("first_id").alias("doc_id"), "n_shingles", "set.bits")
@@ -177,13 +175,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     lists = entries.groupBy("element").agg(F.min(F.struct("id", "size")).alias("pivot"),
                                            F.count("*").alias("n")).filter("n > 1").drop("n")
     listed = entries.join(lists, "element")
-    firsts = listed.filter((F.col("id") != F.col("pivot.id")) & sizes_agree(F.col("size"), F.col("pivot.size"))).select(
+    firsts = listed.filter((F.col("id") != F.col("pivot.id")) & sizes_agree(F.col("size"), F.col("pivot.size"), least)).select(
         F.col("id").alias("a"), F.col("pivot.id").alias("b")).distinct()
-    firsts = stored(possible(firsts, distinct), "pairs")
+    firsts = stored(possible(firsts, distinct, least), "pairs")
     involved = listed.select(F.col("id").alias("doc_id")).distinct()
     texts = stored(docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).join(involved, "doc_id", "left_semi")
                    .dropDuplicates(["doc_id"]), "texts")
-    answers = stored(compare(firsts, texts), "answers")
+    answers = stored(compare(firsts, texts, shingle, least), "answers")
     groups = connected_components(answers.filter("linked").select("a", "b"))
 
     # What is left: pairs of a list that are not in one group yet and that the pivot's answers leave open.
@@ -199,10 +197,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rest = small.join(large, F.col("small.element") == F.col("large.element")).filter(
         (F.struct("small.size", "small.id") < F.struct("large.size", "large.id"))
         & (F.col("small.group") != F.col("large.group"))
-        & (100 * F.col("small.size") >= LEAST * F.col("large.size"))
-        & F.coalesce(F.abs(F.col("small.distance") - F.col("large.distance")) <= 1 - LEAST / 100 + 1e-9, F.lit(True)))
+        & (100 * F.col("small.size") >= least * F.col("large.size"))
+        & F.coalesce(F.abs(F.col("small.distance") - F.col("large.distance")) <= 1 - least / 100 + 1e-9, F.lit(True)))
     rest = rest.select(F.col("small.id").alias("a"), F.col("large.id").alias("b")).distinct()
-    more = compare(stored(possible(rest, distinct), "rest"), texts)
+    more = compare(stored(possible(rest, distinct, least), "rest"), texts, shingle, least)
     links = answers.filter("linked").select("a", "b").union(more.filter("linked").select("a", "b"))
     groups = connected_components(links)
     members = equal.select("n_shingles", "print", "first_id").join(
@@ -211,12 +209,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id"))
 
 
-def first_of_each_group(docs: DataFrame) -> DataFrame:
+def first_of_each_group(docs: DataFrame, shingle: int, least: int) -> DataFrame:
     """One document of each near-duplicate group, with all columns; repeated rows count as one."""
-    first = near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
+    first = near_duplicates(docs, shingle, least).filter("doc_id = component_id").select("doc_id").distinct()
     return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def linked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The near-duplicate group of every document."""
-    return near_duplicates(documents(spark, sf_dir))
+    """The near-duplicate group of every document, by four words and a similarity of 0.85."""
+    return near_duplicates(documents(spark, sf_dir), shingle=4, least=85)

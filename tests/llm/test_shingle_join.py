@@ -3,18 +3,19 @@ from __future__ import annotations
 import random
 import re
 
+from corpus_pipeline import drop_near_duplicates
 from quayside.llm.common import documents
 from quayside.llm.components import connected_components
 from quayside.llm.shingle_join import first_of_each_group, near_duplicates
 
 
-def expected(rows):
+def expected(rows, shingle, least):
     """Every pair compared in turn."""
     sets = {}
     for name, text in rows:
         lower = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
         words = re.findall(r"[^\x20\x09-\x0D]+", lower)
-        sets[name] = {tuple(words[i:i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
+        sets[name] = {tuple(words[i:i + shingle]) for i in range(max(1, len(words) - shingle + 1))} if words else set()
     root = {name: name for name in sets}
 
     def find(name):
@@ -26,15 +27,16 @@ def expected(rows):
     for i, a in enumerate(names):
         for b in names[i + 1:]:
             common = len(sets[a] & sets[b])
-            if sets[a] and sets[b] and 100 * common >= 85 * (len(sets[a]) + len(sets[b]) - common):
+            if sets[a] and sets[b] and 100 * common >= least * (len(sets[a]) + len(sets[b]) - common):
                 low, high = sorted((find(a), find(b)))
                 root[high] = low
     return {name: (len(sets[name]), find(name)) for name in names}
 
 
-def check(docs):
-    found = {row.doc_id: (row.n_shingles, row.component_id) for row in near_duplicates(docs).collect()}
-    assert found == expected([(row.doc_id, row.text) for row in docs.select("doc_id", "text").collect()])
+def check(docs, shingle=4, least=85):
+    found = {row.doc_id: (row.n_shingles, row.component_id) for row in near_duplicates(docs, shingle, least).collect()}
+    assert found == expected([(row.doc_id, row.text) for row in docs.select("doc_id", "text").collect()],
+                             shingle, least)
     return found
 
 
@@ -55,13 +57,21 @@ def test_groups_of_made_up_copies(spark, odd_documents):
         spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
     found = check(docs)
     assert len({group for _, group in found.values()}) < len(found)
-    assert first_of_each_group(docs).count() == len({group for _, group in found.values()})
+    assert first_of_each_group(docs, 4, 85).count() == len({group for _, group in found.values()})
+    assert check(docs, 5, 80) != found
+
+
+def test_pipeline_drops_a_copy_with_a_fifth_appended(spark, small_dir):
+    base = [f"w{i}" for i in range(100)]
+    copy = base + [f"new{i}" for i in range(20)]  # similarity 0.828 on five words
+    docs = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(copy))], "doc_id long, text string")
+    assert [row.doc_id for row in drop_near_duplicates(spark, docs, small_dir).collect()] == [1]
 
 
 def test_stored_documents_and_empty_table(spark, small_dir):
     docs = documents(spark, small_dir)
     check(docs)
-    assert near_duplicates(docs.limit(0)).count() == 0
+    assert near_duplicates(docs.limit(0), 4, 85).count() == 0
 
 
 def test_components_of_a_path_and_a_star(spark):
