@@ -4,6 +4,8 @@ A page is cut into blocks of text at its block-level tags. Each block is describ
 by its word count and link density, those of its neighbours, and the kind of
 container it lies in. A decision tree, trained on the labelled blocks below, keeps
 the article and drops menus, headers, footers, notices, adverts, forms and comments.
+A form or a container with a telling name that encloses the article is a frame of the
+page and does not count as beside it.
 
 Defined cases: null or empty html gives an empty text; unclosed tags, comments and
 scripts end with the page; repeated pages are treated alike; extra columns are ignored.
@@ -38,12 +40,17 @@ CONTAINERS = frozenset(
     "section table ul".split())
 SIDE_TAGS = frozenset("aside dialog footer form menu nav".split())
 MAIN_TAGS = frozenset(("article", "main"))
+NAMES = re.compile(r"(?<![a-z-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)|'([^']*)|([^\s\"'>]+))", re.I)
 #: Words in class, id and role names that mark a container beside the article.
-SIDE_NAMES = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|"
+SIDE_NAME = re.compile(
+    r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|"
     r"complementary|contentinfo|cookies?|consent|disqus|footer|menu|modal|nav\w*|newsletter|notices?|"
     r"popup|promo\w*|related|repl(?:y|ies)|search|share|sharing|sidebar|social|sponsor\w*|subscribe|"
     r"toolbar|widget)(?![a-z])", re.I)
+#: Names that tell what a container has or shows, not what it is.
+STATE_NAME = re.compile(r"(?:has|with|without|no|show|hide)[-_]|.*[-_](?:open|closed|enabled|disabled|visible|hidden)$", re.I)
+#: Names of containers that hold much text, even articles, and still are no frame of the page.
+OWN_NAME = re.compile(r"(?:sidebar|complementary|contentinfo)$|(?:.*[-_])?(?:comments?|disqus|related|repl(?:y|ies))(?![a-z])", re.I)
 
 FEATURES = ["words", "links", "words_before", "links_before", "words_after", "links_after",
             "inside_main", "beside_main"]
@@ -128,10 +135,35 @@ def is_article(features: tuple) -> bool:
     return node
 
 
+@functools.lru_cache(10_000)
+def side_kind(attributes: str) -> int:
+    """What the names in a tag say: 0 for nothing, 1 for beside the article unless it
+    encloses it, 2 for beside the article."""
+    names = [name for found in NAMES.findall(attributes) for name in "".join(found).split()]
+    names = [name for name in names if SIDE_NAME.search(name) and not STATE_NAME.match(name)]
+    return max((1 + bool(OWN_NAME.match(name)) for name in names), default=0)
+
+
+def frames(blocks: list[tuple[str, float, int, tuple[int, ...]]], kinds: list[int]) -> set[int]:
+    """The marked containers that enclose the article: those with most of the text in article
+    tags, or where there are none, with most of the text."""
+    if 1 not in kinds:
+        return set()
+    free = [block for block in blocks if all(kinds[mark] == 1 for mark in block[3])]
+    free = [block for block in free if block[2]] or free
+    held = dict.fromkeys(range(len(kinds)), 0)
+    for text, _, _, marks in free:
+        for mark in marks:
+            held[mark] += text.count(" ") + 1
+    total = sum(text.count(" ") + 1 for text, *_ in free)
+    return {mark for mark, words in held.items() if 2 * words > total}
+
+
 def text_blocks(page: str) -> list[tuple[str, float, int, int]]:
     """The blocks of a page: text, link density, and whether inside and beside the article."""
-    blocks: list[tuple[str, float, int, int]] = []
-    stack: list[tuple[str, bool, bool]] = []
+    blocks: list[tuple[str, float, int, tuple[int, ...]]] = []
+    stack: list[tuple[str, bool, tuple[int, ...]]] = []
+    kinds: list[int] = []
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -139,7 +171,7 @@ def text_blocks(page: str) -> list[tuple[str, float, int, int]]:
         nonlocal linked
         if words := "".join(parts).split():
             blocks.append((" ".join(words), min(1.0, linked / len(words)),
-                           int(any(main for _, main, _ in stack)), int(any(side for _, _, side in stack))))
+                           int(any(main for _, main, _ in stack)), stack[-1][2] if stack else ()))
         parts.clear()
         linked = 0
 
@@ -164,16 +196,21 @@ def text_blocks(page: str) -> list[tuple[str, float, int, int]]:
             if name in CONTAINERS:
                 if not ends:
                     main = any(inside for _, inside, _ in stack)
-                    side = (name in SIDE_TAGS or name == "header" and not main
-                            or name not in ("body", "article", "main")
-                            and bool(SIDE_NAMES.search(found[4] or found[7] or "")))
-                    stack.append((name, name in MAIN_TAGS, side))
+                    marks = stack[-1][2] if stack and name != "main" else ()
+                    kind = 0 if name in ("body", "article", "main") else side_kind(found[4] or found[7] or "")
+                    if name in SIDE_TAGS or name == "header" and not main:
+                        kind = max(kind, 1 if name == "form" else 2)
+                    if kind:
+                        kinds.append(kind)
+                        marks = (*marks, len(kinds) - 1)
+                    stack.append((name, name in MAIN_TAGS, marks))
                 elif any(name == open_name for open_name, _, _ in stack):
                     while stack.pop()[0] != name:
                         pass
     add(page[at:])
     close()
-    return blocks
+    around = frames(blocks, kinds)
+    return [(text, links, main, int(not around.issuperset(marks))) for text, links, main, marks in blocks]
 
 
 def main_text(page: str | None) -> str:

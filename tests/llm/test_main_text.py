@@ -19,6 +19,24 @@ def test_article_only():
     assert main_text(PAGE) == "Big news & more\nFirst bold part of it.\nEr.\nOne link\nx < y é"
 
 
+def test_frames_around_the_article():
+    inner = PAGE[PAGE.index("<header>"):PAGE.index("</body>")]
+    plain = inner.replace("<main>", "<div>").replace("</main>", "</div>")
+    for frame in ('<form id="aspnetForm">', '<div class="site has-sidebar">', '<div class="page sidebar-left">',
+                  '<div id="menu-open"><form>'):
+        for page in (inner, plain):
+            assert main_text(f"<body>{frame}{page}") == main_text(PAGE)
+    story = "<p>" + "A long story told in many words. " * 9 + "</p>"
+    for frame in ('<form action="./">', '<div class="search-page">'):
+        assert main_text(f"<body>{frame}<div>{story}</div>") == main_text(story) != ""
+
+
+def test_articles_beside_the_article():
+    story = "<p>" + "A long story told in many words. " * 9 + "</p>"
+    for side in ('<div id="comments">', '<aside>', '<div class="related-posts">', '<div class="sidebar">'):
+        assert main_text(f"<div>{story}</div>{side}<article>{story * 3}</article>") == main_text(story)
+
+
 def test_tree_agrees_with_its_labels():
     for line in LABELLED_BLOCKS.strip().splitlines():
         *features, label = map(float, line.split())
