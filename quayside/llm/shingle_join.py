@@ -210,9 +210,16 @@ def near_duplicates(docs: DataFrame, shingle: int, least: int) -> DataFrame:
 
 
 def first_of_each_group(docs: DataFrame, shingle: int, least: int) -> DataFrame:
-    """One document of each near-duplicate group, with all columns; repeated rows count as one."""
-    first = near_duplicates(docs, shingle, least).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The document with the smallest id of each near-duplicate group, with all columns.
+
+    Rows are told apart by id and text, so ids may be absent or used for several texts;
+    rows that agree in both count as one."""
+    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(keyed.select(F.col("_row_key").alias("doc_id"), "text"), shingle, least).select(
+        F.col("doc_id").alias("_row_key"), "component_id").distinct()
+    first = (keyed.select("_row_key", "doc_id").distinct().join(groups, "_row_key").groupBy("component_id")
+             .agg(F.min_by("_row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "_row_key")).alias("_row_key")))
+    return keyed.join(first, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(docs.columns)
 
 
 def linked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

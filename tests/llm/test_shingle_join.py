@@ -68,6 +68,15 @@ def test_pipeline_drops_a_copy_with_a_fifth_appended(spark, small_dir):
     assert [row.doc_id for row in drop_near_duplicates(spark, docs, small_dir).collect()] == [1]
 
 
+def test_documents_without_an_id_of_their_own_are_kept(spark):
+    rows = [(None, "one two three four five six"), (None, "quite another text without any id"), (None, None),
+            (7, "the first text of this id"), (7, "some second text that has it too"), (7, "the first text of this id"),
+            (3, "the first text of this id"), (8, None), (9, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(row) for row in first_of_each_group(docs, 5, 80).collect()]
+    assert sorted(kept, key=str) == sorted({*rows} - {(7, "the first text of this id")}, key=str)
+
+
 def test_stored_documents_and_empty_table(spark, small_dir):
     docs = documents(spark, small_dir)
     check(docs)
