@@ -7,6 +7,7 @@ examples set the temperature that calibrates its probabilities. A prediction cou
 only if the paragraph also holds most of a known statement of that family.
 
 Paragraphs are lines; a line of over ``LONGEST`` words is read sentence by sentence.
+Sentences that run over several lines, also in comments of source code, are read as well.
 Defined cases: null and empty texts have no paragraphs; a document with a statement
 twice gives two rows; an empty table gives none; extra columns are ignored.
 """
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -74,6 +76,10 @@ MENTIONS = [
     "The museum works under a licence from the city.", "You may not use this road without permission."]
 FAMILIES = [*STATEMENTS, None]
 WORD = re.compile(rb"[a-z0-9\x80-\xff]+")
+SENTENCE_END = re.compile(rb"(?<=[.!?])(?<! v\.) +")
+#: What begins or ends a line of a comment or a quotation.
+COMMENT_MARKS = re.compile(
+    rb"^\s*(?:(?:/\*+|\*+/?|//+[/!]?|#+|--+|;+|%+|<!--+|>+|\"\"\"|'''|dnl\b|rem\b)\s*)?|\s*(?:\*+/|--+>|\*+)?\s*$", re.I)
 
 
 def paragraphs(text: bytes) -> Iterator[bytes]:
@@ -82,7 +88,30 @@ def paragraphs(text: bytes) -> Iterator[bytes]:
             if line.strip():
                 yield line
         else:
-            yield from filter(bytes.strip, re.split(rb"(?<=[.!?]) +", line))
+            yield from filter(bytes.strip, SENTENCE_END.split(line))
+
+
+def wrapped_sentences(text: bytes) -> Iterator[tuple[int, int, bytes]]:
+    """Sentences that run over several paragraphs, with the numbers of the first and last one.
+
+    Blank lines and lines with a comment mark only end a sentence."""
+    number, size, starts, pieces = 0, 0, [], []
+    for line in [*text.split(b"\n"), b""]:
+        own = list(paragraphs(line))
+        if COMMENT_MARKS.sub(b"", line):
+            for piece in own:
+                starts.append(size)
+                pieces.append(b" ".join(COMMENT_MARKS.sub(b"", piece).split()) + b" ")
+                size += len(pieces[-1])
+        else:
+            at, joined = 0, b"".join(pieces)
+            for end in [*(found.end() for found in SENTENCE_END.finditer(joined)), len(joined)]:
+                first, last = bisect_right(starts, at) - 1, bisect_left(starts, end) - 1
+                if last > first >= 0:
+                    yield number - len(starts) + first, number - len(starts) + last, joined[at:end].strip()
+                at = end
+            size, starts, pieces = 0, [], []
+        number += len(own)
 
 
 def features(texts: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
@@ -186,13 +215,22 @@ def find_licences(docs: DataFrame) -> DataFrame:
                 own = list(paragraphs(text))
                 if not own:
                     continue
+                spans = [(number, number) for number in range(len(own))]
+                for first, last, sentence in wrapped_sentences(text):
+                    spans.append((first, last))
+                    own.append(sentence)
+                found: list[tuple[int, int, str]] = []
                 scores = model.value.probabilities(*features(own, hashes))
                 best = scores[:, :-1].argmax(1)
                 for number in np.flatnonzero(scores[np.arange(len(own)), best] >= LEAST_PROBABILITY):
                     family = FAMILIES[best[number]]
                     match = statement_match(own[number], family)
-                    if match >= LEAST_MATCH:
-                        rows.append((doc, int(number), family, float(scores[number, best[number]]), match,
+                    first, last = spans[number]
+                    # A sentence over several lines tells nothing new if one of them says it all.
+                    if match >= LEAST_MATCH and not any(
+                            first <= b and a <= last and name == family for a, b, name in found if first < last):
+                        found.append((first, last, family))
+                        rows.append((doc, first, family, float(scores[number, best[number]]), match,
                                      own[number].decode(errors="replace").strip()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import textwrap
+
 from pyspark.sql import functions as F
 
 from quayside.llm.common import documents
@@ -25,6 +27,33 @@ def test_held_out_statements_and_mentions(spark, odd_documents):
     assert find_licences(docs.limit(0)).count() == 0
 
 
+#: The usual notices, which the tests wrap as source files do.
+NOTICES = {
+    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+           "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
+           "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+           "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+           "following conditions:",
+    "gpl-3.0": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+               "General Public License as published by the Free Software Foundation, either version 3 of the License, "
+               "or (at your option) any later version.",
+    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+           "that the following conditions are met:",
+    "apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
+                  "in compliance with the License. You may obtain a copy of the License at"}
+
+
+def test_wrapped_notices(spark):
+    rows, wanted = [], []
+    for kind, notice in NOTICES.items():
+        for mark in ("", "# ", " * ", "// "):
+            lines = ["Copyright (c) 2020 The authors", "", *textwrap.wrap(notice, 72), "", "import this"]
+            wanted.append((len(rows), kind))
+            rows.append((len(rows), "\n".join((mark + line).rstrip() for line in lines)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted((row.doc_id, row.licence) for row in find_licences(docs).collect()) == wanted
+
+
 def test_corpus_statements_are_found(spark, medium_dir):
     docs = documents(spark, medium_dir)
     named = docs.filter(F.col("text").rlike(r"(?i)licensed under|released under the")).select("doc_id")
