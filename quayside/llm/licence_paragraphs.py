@@ -4,7 +4,9 @@ Sparse counts of words and word pairs feed a multinomial logistic regression ove
 licence families and the class "none of these". It is trained on varied copies of the
 statements below and on a bounded sample of the corpus's own paragraphs. Half of the
 examples set the temperature that calibrates its probabilities. A prediction counts
-only if the paragraph also holds most of a known statement of that family.
+only if the paragraph also holds most of a known statement of that family. Versions and
+variants (Lesser, Affero, NonCommercial and so on) are read from the words themselves, so
+close relatives are told apart; a licence named without its version is reported without one.
 
 Paragraphs are lines; a line of over ``LONGEST`` words is read sentence by sentence.
 Sentences that run over several lines, also in comments of source code, are read as well.
@@ -37,7 +39,7 @@ LEAST_MATCH = 0.7
 
 #: Short statements by which works name their licence, per family.
 STATEMENTS = {
-    "apache-2.0": [
+    "apache": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
         "SPDX-License-Identifier: Apache-2.0"],
@@ -45,28 +47,68 @@ STATEMENTS = {
         "Released under the MIT License.",
         "This project is licensed under the terms of the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction.",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
         "SPDX-License-Identifier: MIT"],
-    "gpl-3.0": [
+    "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "Released under the GPL version 2.", "Released under the GPLv3.", "Released under the LGPL version 3.", "Released under the AGPLv3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version.",
-        "SPDX-License-Identifier: GPL-3.0-or-later"],
+        "SPDX-License-Identifier: GPL-3.0-or-later", "SPDX-License-Identifier: GPL-2.0-only",
+        "SPDX-License-Identifier: LGPL-2.1-or-later", "SPDX-License-Identifier: AGPL-3.0-only"],
     "bsd": [
-        "Released under the BSD 3-Clause License.",
+        "Released under the BSD 3-Clause License.", "Released under the BSD 2-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met.",
-        "SPDX-License-Identifier: BSD-3-Clause"],
-    "mpl-2.0": [
+        "SPDX-License-Identifier: BSD-3-Clause", "SPDX-License-Identifier: BSD-2-Clause"],
+    "mpl": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-        "SPDX-License-Identifier: MPL-2.0"],
-    "cc-by-4.0": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "cc-by-sa-4.0": [
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "cc-by-nc-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+        "Licensed under the Mozilla Public License, version 2.0.", "SPDX-License-Identifier: MPL-2.0"],
+    "cc": [
+        "Licensed under CC BY 4.0.", "Licensed under CC BY-SA 4.0.", "Licensed under CC BY-NC 4.0.", "Licensed under CC BY-ND 4.0.",
+        "Licensed under CC BY-NC-SA 4.0.", "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+        "SPDX-License-Identifier: CC-BY-4.0", "SPDX-License-Identifier: CC-BY-SA-4.0"],
+    "cc0": [
+        "Released under CC0 1.0.", "This work is dedicated to the public domain under CC0 1.0 Universal.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "SPDX-License-Identifier: CC0-1.0"],
+    "isc": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "SPDX-License-Identifier: ISC"],
+    "epl": [
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+        "SPDX-License-Identifier: EPL-2.0"],
+    "unlicense": [
+        "Released under the Unlicense.", "This is free and unencumbered software released into the public domain.",
+        "SPDX-License-Identifier: Unlicense"],
+    "bsl": [
+        "Distributed under the Boost Software License, Version 1.0.", "SPDX-License-Identifier: BSL-1.0"],
+    "zlib": [
+        "Released under the zlib License.",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions.",
+        "SPDX-License-Identifier: Zlib"],
+    "artistic": [
+        "Licensed under the Artistic License 2.0.", "SPDX-License-Identifier: Artistic-2.0"],
+    "ofl": [
+        "This Font Software is licensed under the SIL Open Font License, Version 1.1.", "SPDX-License-Identifier: OFL-1.1"],
+    "eupl": [
+        "Licensed under the European Union Public Licence, version 1.2.", "Licensed under the EUPL, version 1.2.",
+        "SPDX-License-Identifier: EUPL-1.2"],
 }
+#: The words that name a family. A statement that has such words in it counts only with one of them.
+NAMES = {
+    "apache": "apache", "gpl": "gnu|[al]?gpl(?=v?[1-3]?\\b)", "mpl": "mozilla|mpl", "cc": "creative commons|cc(?= by)",
+    "cc0": "cc0|waived", "epl": "eclipse|epl", "bsl": "boost|bsl", "artistic": "artistic", "ofl": "open font|ofl",
+    "eupl": "european union|eupl", "mit": "mit|hereby granted free of charge|obtaining a copy", "bsd": "bsd|redistribution",
+    "isc": "isc|with or without fee", "unlicense": "unlicense|unencumbered", "zlib": "zlib|granted to anyone"}
+VERSIONED = frozenset("apache gpl mpl cc epl bsl artistic ofl eupl".split())
+VERSION = re.compile(r"\b(?:version|v) ?(\d)(?: (\d))?\b|(?:gpl|[a-z]) ?v?(\d)(?: (\d))?\b")
 #: Sentences that speak of licences without granting one.
 MENTIONS = [
     "The driver lost his licence after the accident.", "A fishing license is required in this county.",
@@ -193,6 +235,28 @@ def statement_match(text: bytes, family: str) -> float:
     return max(len(statement & own) / len(statement) for statement in known)
 
 
+def licence_name(text: bytes, family: str) -> str | None:
+    """The licence with its variant and version as the text words them; none if it names another."""
+    words = b" ".join(WORD.findall(text.lower())).decode(errors="replace")
+    named = re.search(rf"\b(?:{NAMES[family]})", words)
+    if not named:
+        return None
+    after, name = words[named.start():], family
+    if family == "gpl":
+        near = after[:60]
+        name = ("agpl" if re.match(r"agpl|gnu (?:affero|agpl)", near) else
+                "lgpl" if re.match(r"lgpl|gnu (?:lesser|library|lgpl)", near) else "gpl")
+    elif family == "cc":
+        terms = re.match(r"(?:creative commons|cc)(?: (?:by|attribution|non ?commercial|share ?alike|no ?deriv\w*|nc|sa|nd))*", after)[0]
+        name = "cc-by" + "".join(short for short, long in (
+            ("-nc", r" (?:nc\b|non)"), ("-sa", r" (?:sa\b|share)"), ("-nd", r" (?:nd\b|no ?deriv)")) if re.search(long, terms))
+    elif family == "cc0":
+        return "cc0-1.0"
+    if family in VERSIONED and (found := VERSION.search(after) or VERSION.search(words)):
+        name += f"-{found[1] or found[3]}.{found[2] or found[4] or 0}"
+    return name
+
+
 def corpus_paragraphs(docs: DataFrame) -> list[bytes]:
     """A sample of at most ``OTHERS`` lines that match no statement."""
     lines = (docs.select(F.explode(F.split("text", "\n")).alias("line")).filter("trim(line) != ''")
@@ -225,9 +289,10 @@ def find_licences(docs: DataFrame) -> DataFrame:
                 for number in np.flatnonzero(scores[np.arange(len(own)), best] >= LEAST_PROBABILITY):
                     family = FAMILIES[best[number]]
                     match = statement_match(own[number], family)
+                    family = licence_name(own[number], family)
                     first, last = spans[number]
                     # A sentence over several lines tells nothing new if one of them says it all.
-                    if match >= LEAST_MATCH and not any(
+                    if family and match >= LEAST_MATCH and not any(
                             first <= b and a <= last and name == family for a, b, name in found if first < last):
                         found.append((first, last, family))
                         rows.append((doc, first, family, float(scores[number, best[number]]), match,

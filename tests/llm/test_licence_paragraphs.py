@@ -54,6 +54,24 @@ def test_wrapped_notices(spark):
     assert sorted((row.doc_id, row.licence) for row in find_licences(docs).collect()) == wanted
 
 
+def test_relatives_are_told_apart(spark):
+    lines = {
+        "This work is licensed under the GNU General Public License, version 2.": "gpl-2.0",
+        "This work is licensed under the GNU General Public License.": "gpl",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "lgpl-3.0",
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.": "lgpl-2.1",
+        "This work is licensed under the GNU Affero General Public License, version 3.": "agpl-3.0",
+        "SPDX-License-Identifier: GPL-2.0-only": "gpl-2.0", "Released under the GPLv3": "gpl-3.0",
+        "Licensed under CC BY-NC-SA 3.0": "cc-by-nc-sa-3.0", "Released under the ISC License.": "isc",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": "cc-by-nd-4.0",
+        "Licensed under the Eclipse Public License, version 1.0.": "epl-1.0", "SPDX-License-Identifier: CC0-1.0": "cc0-1.0",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "Licensed under the Mozilla Public License, v. 2.0.": "mpl-2.0", "SPDX-License-Identifier: MIT": "mit",
+        "Distributed under the Boost Software License, Version 1.0.": "bsl-1.0"}
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {row.text: row.licence for row in find_licences(docs).collect()} == lines
+
+
 def test_corpus_statements_are_found(spark, medium_dir):
     docs = documents(spark, medium_dir)
     named = docs.filter(F.col("text").rlike(r"(?i)licensed under|released under the")).select("doc_id")
