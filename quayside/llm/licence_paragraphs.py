@@ -107,6 +107,10 @@ NAMES = {
     "cc0": "cc0|waived", "epl": "eclipse|epl", "bsl": "boost|bsl", "artistic": "artistic", "ofl": "open font|ofl",
     "eupl": "european union|eupl", "mit": "mit|hereby granted free of charge|obtaining a copy", "bsd": "bsd|redistribution",
     "isc": "isc|with or without fee", "unlicense": "unlicense|unencumbered", "zlib": "zlib|granted to anyone"}
+#: A word of every name above; text without any of them names no licence and needs no classifier.
+CUES = re.compile(
+    rb"(?<![a-z0-9])(?:apache|gnu|[al]?gpl|mozilla|mpl|creative|cc|waived|eclipse|epl|boost|bsl|artistic|font|ofl|european|"
+    rb"eupl|mit|hereby|obtaining|bsd|redistribution|isc|fee|unlicense|unencumbered|zlib|granted)", re.I)
 VERSIONED = frozenset("apache gpl mpl cc epl bsl artistic ofl eupl".split())
 VERSION = re.compile(r"\b(?:version|v) ?(\d)(?: (\d))?\b|(?:gpl|[a-z]) ?v?(\d)(?: (\d))?\b")
 #: Sentences that speak of licences without granting one.
@@ -283,6 +287,10 @@ def find_licences(docs: DataFrame) -> DataFrame:
                 for first, last, sentence in wrapped_sentences(text):
                     spans.append((first, last))
                     own.append(sentence)
+                named = [number for number, piece in enumerate(own) if CUES.search(piece)]
+                if not named:
+                    continue
+                spans, own = [spans[number] for number in named], [own[number] for number in named]
                 found: list[tuple[int, int, str]] = []
                 scores = model.value.probabilities(*features(own, hashes))
                 best = scores[:, :-1].argmax(1)
