@@ -116,7 +116,7 @@ def near_pairs(words: DataFrame) -> DataFrame:
     def verified(one: DataFrame, other: DataFrame, extra=None) -> DataFrame:
         a, b = one.alias("a"), other.alias("b")
         alike = (F.col("a.first_half") == F.col("b.first_half")) | (F.col("a.last_half") == F.col("b.last_half"))
-        alike = alike if extra is None else extra & alike
+        alike = alike if extra is None else alike & extra
         return a.join(b, (F.col("a.signature") == F.col("b.signature")) & alike
                       & (F.levenshtein("a.word", "b.word", 1) == 1)).select(
             F.col("a.word").alias("word"), F.col("a.n").alias("n"), F.col("b.word").alias("near"), F.col("b.n").alias("near_n"))
