@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from quayside.functions.calendar import month_number
 from quayside.functions.locations import ascii_equals_ignore_case
 from quayside.functions.measures import is_unparseable, parse_decimal_comma
-from quayside.operators import analytics, approx, audits, dimensions, facts, links, reports
-from quayside.plans import checks, load
+from quayside.operators import analytics, approx, audits, congestion, dimensions, facts, links, reports
+from quayside.plans import checks, load, star_schema
 from quayside.session import run_dir
 from quayside.sinks.files import append_lines, write_if_nonempty
 from quayside.sources import archives as archive_source
@@ -349,7 +349,7 @@ def scan_zip_members(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scan_typed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed duration rows read from the unpacked archive lines by header name."""
-    return delimited.scan_typed(PortTables(spark, base_dir).archive_lines)
+    return delimited.scan_typed(delimited.whole_records(PortTables(spark, base_dir).archive_lines))
 
 
 def scan_year_range(spark: SparkSession, base_dir: str, dataset: str = "TemposAtracacao",
@@ -372,6 +372,14 @@ def load_years(spark: SparkSession, base_dir: str, first_year: int = 2017,
     return load.load_years(spark, t.archive_manifest, t.archives, store, first_year, last_year)
 
 
+def reconcile_load(spark: SparkSession, base_dir: str, first_year: int = 2017,
+                   last_year: int = 2019, store_dir: str | None = None) -> DataFrame:
+    """Load 2017-2019, then account for every delivered row and tonne in the stored facts."""
+    t = PortTables(spark, base_dir)
+    store = store_dir or run_dir(spark, "fact-store")
+    return load.reconcile_load(spark, t.archive_manifest, t.archives, store, first_year, last_year)
+
+
 def sink_if_nonempty(spark: SparkSession, base_dir: str, first_year: int = 2017,
                      last_year: int = 2019, store_dir: str | None = None) -> DataFrame:
     """Store both facts of 2017-2019 when non-empty; report rows and whether written."""
@@ -492,7 +500,7 @@ def net_weight(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scan_delimited(spark: SparkSession, base_dir: str) -> DataFrame:
     """Berthing rows of every yearly berthing file among the unpacked lines, by header name."""
-    return delimited.read_berthings(PortTables(spark, base_dir).archive_lines)
+    return delimited.read_berthings(delimited.whole_records(PortTables(spark, base_dir).archive_lines))
 
 
 def cargo_by_direction_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -505,3 +513,37 @@ def port_monthly_throughput(spark: SparkSession, base_dir: str) -> DataFrame:
     t = PortTables(spark, base_dir)
     return reports.port_monthly_throughput(_fact_berthing(t),
                                            _fact_cargo(t, carry=("PortoAtracacao",)))
+
+
+def port_peak_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per port and month: the greatest and mean number of ships at berth at once."""
+    return congestion.port_peak_occupancy(_fact_berthing(PortTables(spark, base_dir)))
+
+
+def port_productivity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per port and year: tonnes handled per hour of operation."""
+    t = PortTables(spark, base_dir)
+    return congestion.port_productivity(t.berthings, t.berthing_times, t.cargo, t.container_items)
+
+
+# -- the star schema -------------------------------------------------------------------
+
+def star_schema_load(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store both facts keyed to their dimensions; return rows, commodity links and net weight
+    by location and period."""
+    t = PortTables(spark, base_dir)
+    store = store_dir or run_dir(spark, "star-schema")
+    star_schema.load_star_schema(t.berthings, t.berthing_times, t.cargo, t.container_items, store)
+    return star_schema.fact_summary(spark, store)
+
+
+def star_schema_add_year(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store the star schema of all years but the newest, add that one, and return what it
+    added to each dimension."""
+    t = PortTables(spark, base_dir)
+    store = store_dir or run_dir(spark, "star-schema")
+    tables = (t.berthings, t.berthing_times, t.cargo, t.container_items)
+    year = t.berthings.agg(F.max("source_year")).first()[0]
+    for part in (F.col("source_year") < year, F.col("source_year") == year):
+        star_schema.load_star_schema(*[table.filter(part) for table in tables], store)
+    return star_schema.new_year_report(spark, store, year)

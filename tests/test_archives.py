@@ -258,15 +258,17 @@ def test_long_fields_split(spark):
     assert split == [[long, "2", 'a"b'], [long, "2", long], [f'"{long}', "2"]]
 
 
-def test_a_load_without_one_fact_leaves_the_store_alone(spark, small_dir, tmp_path):
+def test_a_load_without_one_fact_keeps_what_is_stored_of_it(spark, small_dir, tmp_path):
     t, store = PortTables(spark, small_dir), str(tmp_path / "store")
-    assert load.load_years(spark, t.archive_manifest, t.archives, store).first().status == "success"
+    whole = load.load_years(spark, t.archive_manifest, t.archives, store).first()
+    assert whole.status == "success"
     names = ("fact_berthing", "fact_cargo")
     before = {n: spark.read.parquet(f"{store}/{n}").collect() for n in names}
-    for missing, status in ((r"[0-9]Carga\.zip$", "empty_cargo"), (r"TemposAtracacao\.zip$", "empty_berthing")):
+    for missing, *expected in ((r"[0-9]Carga\.zip$", "empty_cargo", whole.berthing_rows, 0),
+                               (r"TemposAtracacao\.zip$", "empty_berthing", 0, whole.cargo_rows)):
         fewer = t.archives.where(~F.col("path").rlike(missing))
         row = load.load_years(spark, t.archive_manifest, fewer, store).first()
-        assert (row.status, row.berthing_rows, row.cargo_rows) == (status, 0, 0)
+        assert [row.status, row.berthing_rows, row.cargo_rows] == expected
     spark.catalog.clearCache()
     for n in names:
         assert sorted(map(str, spark.read.parquet(f"{store}/{n}").collect())) == sorted(map(str, before[n]))
