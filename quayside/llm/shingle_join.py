@@ -121,17 +121,11 @@ def set_rows(docs: DataFrame, shingle: int, least: int) -> DataFrame:
                   "bits array<bigint>")
 
 
-def possible(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
-    """The pairs whose sets may be similar: each bit in which they disagree stands for an
-    element that only one of them has, and similar sets have few of those."""
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("doc_id").alias(name), F.struct("n_shingles", "bits").alias(f"{name}_set"))
-
-    one, other = F.col("a_set"), F.col("b_set")
-    apart = F.aggregate(F.zip_with(one["bits"], other["bits"], lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                        F.lit(0), lambda total, bits: total + bits)
-    return (pairs.join(side("a"), "a").join(side("b"), "b").filter(
-        (100 + least) * apart <= (100 - least) * (one["n_shingles"] + other["n_shingles"])).select("a", "b"))
+def may_be_similar(one: Column, other: Column, least: int) -> Column:
+    """Whether two sets (``size`` and ``bits``) may be similar: each bit in which they disagree
+    stands for an element that only one of them has, and similar sets have few of those."""
+    apart = sum((F.bit_count(one["bits"][i].bitwiseXOR(other["bits"][i])) for i in range(BITS // 64)), F.lit(0))
+    return (100 + least) * apart <= (100 - least) * (one["size"] + other["size"])
 
 
 def compare(pairs: DataFrame, texts: DataFrame, shingle: int, least: int) -> DataFrame:
@@ -168,7 +162,7 @@ def near_duplicates(docs: DataFrame, shingle: int, least: int) -> DataFrame:
     sets = stored(set_rows(docs, shingle, least), "sets")
     equal = sets.filter("n_shingles > 0").groupBy("n_shingles", "print").agg(
         F.min("doc_id").alias("first_id"), F.min_by(F.struct("rare", "near", "bits"), "doc_id").alias("set"))
-    distinct = equal.select(F.col("first_id").alias("doc_id"), "n_shingles", "set.bits")
+    described = equal.select(F.col("first_id").alias("id"), F.struct(F.col("n_shingles").alias("size"), "set.bits").alias("set"))
     entries = stored(equal.select(F.col("first_id").alias("id"), F.col("n_shingles").alias("size"), F.posexplode(
         "set.rare").alias("place", "element"), F.col("set.near").alias("near")).select(
         "element", "id", "size", (F.col("place") < F.col("near")).alias("near")), "entries")
@@ -177,7 +171,8 @@ def near_duplicates(docs: DataFrame, shingle: int, least: int) -> DataFrame:
     listed = entries.join(lists, "element")
     firsts = listed.filter((F.col("id") != F.col("pivot.id")) & sizes_agree(F.col("size"), F.col("pivot.size"), least)).select(
         F.col("id").alias("a"), F.col("pivot.id").alias("b")).distinct()
-    firsts = stored(possible(firsts, distinct, least), "pairs")
+    firsts = stored(firsts.join(described.toDF("a", "one"), "a").join(described.toDF("b", "other"), "b").filter(
+        may_be_similar(F.col("one"), F.col("other"), least)).select("a", "b"), "pairs")
     involved = listed.select(F.col("id").alias("doc_id")).distinct()
     texts = stored(docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).join(involved, "doc_id", "left_semi")
                    .dropDuplicates(["doc_id"]), "texts")
@@ -191,16 +186,17 @@ def near_duplicates(docs: DataFrame, shingle: int, least: int) -> DataFrame:
              .join(known, ["id", "pivot_id"], "left"))
     mixed = open_.groupBy("element").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter(
         "low < high").select("element")
-    open_ = stored(open_.join(mixed, "element", "left_semi").filter("id != pivot_id")
-                   .select("element", "id", "size", "near", "group", "distance"), "open")
+    open_ = stored(open_.join(mixed, "element", "left_semi").filter("id != pivot_id").join(described, "id")
+                   .select("element", "id", "set", "near", "group", "distance"), "open")
     small, large = open_.filter("near").alias("small"), open_.alias("large")
     rest = small.join(large, F.col("small.element") == F.col("large.element")).filter(
-        (F.struct("small.size", "small.id") < F.struct("large.size", "large.id"))
+        (F.struct("small.set.size", "small.id") < F.struct("large.set.size", "large.id"))
         & (F.col("small.group") != F.col("large.group"))
-        & (100 * F.col("small.size") >= least * F.col("large.size"))
-        & F.coalesce(F.abs(F.col("small.distance") - F.col("large.distance")) <= 1 - least / 100 + 1e-9, F.lit(True)))
+        & (100 * F.col("small.set.size") >= least * F.col("large.set.size"))
+        & F.coalesce(F.abs(F.col("small.distance") - F.col("large.distance")) <= 1 - least / 100 + 1e-9, F.lit(True))
+        & may_be_similar(F.col("small.set"), F.col("large.set"), least))
     rest = rest.select(F.col("small.id").alias("a"), F.col("large.id").alias("b")).distinct()
-    more = compare(stored(possible(rest, distinct, least), "rest"), texts, shingle, least)
+    more = compare(stored(rest, "rest"), texts, shingle, least)
     links = answers.filter("linked").select("a", "b").union(more.filter("linked").select("a", "b"))
     groups = connected_components(links)
     members = equal.select("n_shingles", "print", "first_id").join(
