@@ -9,10 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_WORDS = 1_000_000
+#: Words that a Python worker keeps from task to task: some 40 MB.
+CACHED_WORDS = 300_000
 #: So many new words are encoded in one call.
 GROUP = 1000
-SIGNS = ",.;:!?"
+#: Signs at the end of a word that ends with a letter or digit have ids of their own. In lower
+#: case, U+0130 ends with an accent, which goes with the signs.
+SIGNS_AFTER_WORD = r"([^\PL\x{130}]|\pN)([,.;:!?]+)( |$)"
 
 
 def plain(word: str) -> bool:
@@ -38,31 +41,24 @@ class WordEncoder(dict):
         self.ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        texts = pc.replace_substring(pc.ascii_lower(texts), "\n", " ")
+        split = pc.split_pattern(pc.replace_substring_regex(texts, SIGNS_AFTER_WORD, r"\1 \2\3"), " ")
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        words = coded.dictionary.to_pylist()
         if len(self) > CACHED_WORDS:
             self.clear()
-        self.learn([word for word in words if word not in self])
-        ids = pa.array([self[word] for word in words], pa.large_binary()).take(coded.indices)
+        new = [word for word in words if word not in self]
+        self.learn_plain([word for word in new if plain(word)])
+        self.learn_alone([word for word in new if word not in self])
+        ids = pa.array(map(self.__getitem__, words), pa.large_binary(), size=len(words)).take(coded.indices)
         _, ends, joined = ids.buffers()
         words_before = np.r_[0, np.cumsum(pc.list_value_length(split).to_numpy())]
         bounds = np.frombuffer(ends, np.int64)[words_before].tolist() if len(ids) else []
         return [joined[low:high].to_pybytes() for low, high in zip(bounds, bounds[1:], strict=False)]
 
-    def learn(self, words: list[str]) -> None:
-        """Add words. Those of plain letters but for signs at the end are put together from both."""
-        stems = {word: stem for word in words if plain(stem := word.rstrip(SIGNS))}
-        lower = {stem.lower() for stem in stems.values()}
-        self.learn_stems([stem for stem in lower if stem not in self])
-        signs = {word[len(stem):] for word, stem in stems.items()}
-        self.learn_alone([*(word for word in words if word not in stems), *(sign for sign in signs if sign not in self)])
-        for word, stem in stems.items():
-            self[word] = self[stem.lower()] + self[word[len(stem):]]
-
-    def learn_stems(self, stems: list[str]) -> None:
+    def learn_plain(self, words: list[str]) -> None:
         """Add plain words, many to a call; the ids that end a word tell them apart."""
-        groups = [stems[low:low + GROUP] for low in range(0, len(stems), GROUP)]
+        groups = [words[low:low + GROUP] for low in range(0, len(words), GROUP)]
         for group, encoding in zip(groups, self.tokenizer.encode_batch_fast(
                 list(map(" ".join, groups)), add_special_tokens=False), strict=True):
             ids = np.array(encoding.ids, "<u4")
