@@ -5,10 +5,14 @@ q-grams with the document, all within k diagonals of each other. Shared q-grams
 counted in overlapping bands of diagonals; only bands that reach the bound are
 aligned, in a band of the same width. No occurrence within the edit budget is missed.
 
-Only letters and digits are compared, without regard to case. Defined cases: null
-and empty texts hold nothing; passages of fewer than ``LEAST_LETTERS`` letters and
-digits are not searched, since they say nothing on their own; a repeated passage is
-reported for each of its items; extra columns are ignored.
+Only letters and digits are compared, without regard to case. Passages of fewer than
+``EXACT_BELOW`` of them must occur unchanged and as whole words, and those of fewer than
+``LEAST_LETTERS`` are not searched, since such a phrase turns up in clean texts too.
+
+Defined cases: null and empty texts hold nothing; every occurrence is reported, of those of
+one item that overlap the one with the fewest edits; a repeated passage is reported for each
+of its items; documents are judged row by row, so ids may be absent or repeated; extra columns
+are ignored.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +31,10 @@ from quayside.llm.common import documents
 #: A power of two.
 GRAM = 8
 EDIT_SHARE = 0.1
-LEAST_LETTERS = 40
+EXACT_BELOW = 40
+LEAST_LETTERS = 16
 #: Passages are searched in blocks of this many characters, one pass over the documents each.
-BLOCK_CHARS = 20_000_000
+BLOCK_CHARS = 2_000_000
 #: Added to diagonals, which may be negative; greater than the length of any passage.
 FAR = 1 << 32
 
@@ -61,7 +67,7 @@ def grams(codes: np.ndarray) -> np.ndarray:
 
 def edit_budget(length: int) -> int:
     """Edits allowed in a passage; small enough that some q-gram always survives."""
-    return min(int(EDIT_SHARE * length), (length - GRAM) // GRAM)
+    return min(int(EDIT_SHARE * length), (length - GRAM) // GRAM) if length >= EXACT_BELOW else 0
 
 
 def align(item: np.ndarray, text: np.ndarray, low: int, width: int,
@@ -103,7 +109,7 @@ class PassageIndex:
         self.least = np.array([len(codes) - GRAM + 1 for _, codes in self.items]) - GRAM * self.budget
 
     def regions(self, text: str | None) -> Iterator[tuple[int, int, int, int]]:
-        """Item, start, end and edits of the best occurrence of each passage in a text."""
+        """Item, start, end and edits of every occurrence of the passages in a text."""
         codes, places = letters(text)
         keys = grams(codes)
         at = np.flatnonzero(self.present[keys >> np.uint64(42)])
@@ -120,19 +126,28 @@ class PassageIndex:
         band = (np.repeat(at, count) - place + FAR) // (self.budget[item] + 1)
         keys = np.concatenate([(item << 40) | band, (item << 40) | (band - 1)])
         bands, counts = np.unique(keys, return_counts=True)
-        best: dict[int, tuple[int, int, int]] = {}
+        found: dict[int, list[tuple[int, int, int]]] = {}
         for key in bands[counts >= self.least[bands >> 40]]:
-            name, passage = self.items[key >> 40]
-            if name in best and not best[name][2]:
-                continue
-            budget = int(self.budget[key >> 40])
+            item = int(key >> 40)
+            passage, budget = self.items[item][1], int(self.budget[item])
             low = int(key & ((1 << 40) - 1)) * (budget + 1) - FAR - 2 * budget
             edits, end = align(passage, codes, low, 6 * budget + 2)
-            if edits <= budget and (name not in best or edits < best[name][2]):
+            if edits <= budget:
                 _, length = align(passage[::-1], codes[:end][::-1], -edits, 2 * edits + 1, anchored=True)
-                best[name] = int(places[end - length]), int(places[end - 1]) + 1, edits
-        for name, region in best.items():
-            yield name, *region
+                if len(passage) >= EXACT_BELOW or whole_words(places, end - length, end):
+                    found.setdefault(item, []).append((edits, int(places[end - length]), int(places[end - 1]) + 1))
+        for item, regions in found.items():
+            kept: list[tuple[int, int]] = []
+            for edits, start, end in sorted(regions):
+                if all(end <= low or start >= high for low, high in kept):
+                    kept.append((start, end))
+                    yield self.items[item][0], start, end, edits
+
+
+def whole_words(places: np.ndarray, start: int, end: int) -> bool:
+    """Whether no letter or digit stands right before or after these ones."""
+    return ((start == 0 or places[start - 1] < places[start] - 1)
+            and (end == len(places) or places[end] > places[end - 1] + 1))
 
 
 def passage_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
@@ -169,8 +184,20 @@ def benchmark_regions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage, with all their columns."""
-    return docs.join(benchmark_regions(docs, benchmark).select("doc_id").distinct(), "doc_id",
-                     "left_anti").select(docs.columns)
+    def clean(block: list[tuple[int, str]], docs: DataFrame) -> DataFrame:
+        shared = docs.sparkSession.sparkContext.broadcast(block)
+
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index = PassageIndex(shared.value)
+            for batch in batches:
+                texts = batch.column("text").to_pylist()
+                yield batch.filter(pa.array([next(index.regions(text), None) is None for text in texts], pa.bool_()))
+
+        return docs.mapInArrow(keep, docs.schema)
+
+    for block in passage_blocks(benchmark):
+        docs = clean(block, docs)
+    return docs
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -68,3 +68,20 @@ def test_regions_in_odd_documents(spark, odd_documents):
     assert without_passages(docs, bench).count() == docs.count() - 1
     assert benchmark_regions(docs, bench.limit(0)).count() == 0
     assert without_passages(docs.limit(0), bench).count() == 0
+
+
+def test_every_occurrence_and_short_passages():
+    """Made-up passages: a long one three times, once with an edit, and a short one that must be whole."""
+    long, short = "The quick brown fox jumps over the lazy dog, then sleeps till noon.", "Who wrote the odyssey?"
+    text = f"{long} Then {long.replace('brown', 'brawn')} {long} who wrote, the ODYSSEY! Who wrote the odysseys? Who wrote the idyssey?"
+    found = sorted(PassageIndex([(1, long), (2, short)]).regions(text), key=lambda row: row[1])
+    assert [(name, edits) for name, _, _, edits in found] == [(1, 0), (1, 1), (1, 0), (2, 0)]
+    assert [text[start:end] for _, start, end, _ in found][2:] == [long[:-1], "who wrote, the ODYSSEY"]
+
+
+def test_rows_are_judged_on_their_own(spark):
+    passage = "The quick brown fox jumps over the lazy dog, then sleeps till noon."
+    rows = [(None, passage), (None, "clean"), (1, passage), (1, "clean too"), (2, None), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = without_passages(docs, spark.createDataFrame([(1, passage)], "item_id long, text string")).collect()
+    assert sorted(map(str, (tuple(row) for row in kept))) == sorted(map(str, [rows[1], rows[3], rows[4], rows[5]]))
