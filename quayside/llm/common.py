@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.session import run_dir
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
+#: Texts that a task takes apart at a time.
+ROWS_AT_ONCE = 500
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -32,6 +37,13 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in small batches, so that few texts at a time are held as Python objects."""
+    for batch in batches:
+        for low in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(low, ROWS_AT_ONCE)
+
+
 class WordHashes(dict):
     """64-bit hashes of words, remembered for words seen again."""
 

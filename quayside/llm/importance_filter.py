@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.common import WordHashes, documents, mix, stored, text_bytes
+from quayside.llm.common import WordHashes, documents, mix, slices, stored, text_bytes
 
 BUCKETS = 1 << 16
 LABELS = 50_000
@@ -51,7 +51,7 @@ def gram_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, totals = WordHashes(), np.zeros((2, BUCKETS), np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             for text, good in zip(*map(pa.Array.to_pylist, batch.columns), strict=True):
                 own = np.bincount(gram_buckets(text, hashes), minlength=BUCKETS)
                 totals[0] += own
@@ -84,7 +84,7 @@ def importance(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in slices(batches):
             grams = [gram_buckets(text, hashes) for text in batch.column(1).to_pylist()]
             weights = [GRAMS * float(ratios[own].mean()) if len(own) else 0.0 for own in grams]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(weights, pa.float64())],

@@ -30,12 +30,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.common import WordHashes, documents, gram_hashes, mix, split_words, stored, text_bytes
+from quayside.llm.common import WordHashes, documents, gram_hashes, mix, split_words, slices, stored, text_bytes
 from quayside.llm.components import connected_components
 
 #: The frequency table: parts by an element's first byte, then slots by the next 16 bits.
 PARTS = 256
-BATCH_ELEMENTS = 2_000_000
+BATCH_ELEMENTS = 1_500_000
 BITS = 1024
 
 
@@ -62,7 +62,7 @@ def frequency_levels(docs: DataFrame, shingle: int) -> np.ndarray:
                 "part": pa.array(range(PARTS), pa.int32()), "keys": [keys[a:b].tobytes() for a, b in spans],
                 "counts": [counts[a:b].tobytes() for a, b in spans]})
 
-        for batch in batches:
+        for batch in slices(batches):
             for text in batch.column(0).to_pylist():
                 sets.append(shingles(text, hashes, shingle))
                 size += len(sets[-1])
@@ -99,7 +99,7 @@ def set_rows(docs: DataFrame, shingle: int, least: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, levels = WordHashes(), shared.value
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for name, text in zip(*map(pa.Array.to_pylist, batch.columns), strict=True):
                 own = shingles(text, hashes, shingle)
@@ -132,7 +132,7 @@ def compare(pairs: DataFrame, texts: DataFrame, shingle: int, least: int) -> Dat
     """Add ``linked`` and the Jaccard ``distance`` to pairs of documents ``a`` and ``b``."""
     def similarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, kept = WordHashes(), {}
-        for batch in batches:
+        for batch in slices(batches):
             a, b, left, right = map(pa.Array.to_pylist, batch.columns)
             common, either = [], []
             for name, text, other in zip(b, right, left, strict=True):

@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Words that a Python worker keeps from task to task: some 40 MB.
-CACHED_WORDS = 300_000
+#: Words that a Python worker keeps from task to task: some 30 MB.
+CACHED_WORDS = 200_000
 #: So many new words are encoded in one call.
 GROUP = 1000
 #: Signs at the end of a word that ends with a letter or digit have ids of their own. In lower
