@@ -1,66 +1,87 @@
 """Language-model scores of documents from a log-frequency Bloom filter.
 
-The training part of the corpus is counted. Word pairs go into a Bloom filter under
-each power of two that their count reaches, so repeated membership probes read a
-pair's count back, rounded down. A token's probability mixes the pair's share of its
-first word with the word's own share. Words never seen in training count as one
-unknown word, whose share is that of the words seen once.
-
-The filter holds every pair, also those seen once. It is cut into segments by hash, as
-many as the corpus needs for each to stay small. A segment is built and probed in one
-task, to which all chunks of text send their pairs, so the whole filter is in no one place.
-
-Defined cases: a null text counts as empty and has only its end token; repeated rows
-are scored each; without training text every word is unknown; extra columns are ignored.
+The training part of the corpus is counted once. Each word pair goes into a Bloom filter
+under every power of two that its count reaches, so repeated membership probes read the
+count back, rounded down. The filter is stored, broadcast in slices of bounded size, and
+probed beside the texts; it is the only thing that knows pairs when texts are scored.
+
+A token's probability mixes its own share of all tokens with the share that its pair has of
+the rounded counts after the word before it. That word's own weight for pairs is how often its
+pairs repeat. The probabilities of all words after any word, with one unknown word for those never
+seen in training, add up to 1: an absent pair passes so rarely that this holds for any vocabulary.
+
+Defined cases: a null text counts as empty and has only its end token; a text without
+id is in the training part; repeated rows are scored each; without training text every word is unknown; extra columns are ignored.
 """
 
 from __future__ import annotations
 
+import functools
+import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.common import WordHashes, documents, mix, split_words, stored, text_bytes
 
 CHUNK_TOKENS = 1_000_000
-PAIR_WEIGHT = 0.2
-#: Segments there are at least, a power of two, and chunks of text for each where there are more.
+#: Segments of the filter there are at least, and segments for each chunk of text where there are more.
 SEGMENTS = 256
-SEGMENT_CHUNKS = 4
-#: Bytes by which tasks tell pairs apart: the highest of the hash.
-KEY_BYTES = 6
-BITS = 10
-PROBES = 5
+CHUNK_SEGMENTS = 0.25
+#: Bytes of the filter that are broadcast at a time.
+SLICE_BYTES = 64 << 20
+#: Bytes by which a pair's second word is known.
+KEY_BYTES = 5
+#: Probes for each further power of two, and those for the first beyond one for each doubling of the vocabulary.
+LEVEL_PROBES = 8
+SPARE_PROBES = 8
+#: Repeats that each word's pairs are taken to have had in one further occurrence.
+PAIR_PRIOR = 0.2
 #: The token after each text; no word contains a line break.
 END = WordHashes()[b"\n"]
 FOLDS, HELD_OUT = 7, 2
 
-CHUNKS = "chunk long, doc_ids binary, lengths binary, words binary, codes binary"
+CHUNKS = "chunk long, doc_ids array<long>, lengths binary, words binary, codes binary"
 
 
-def in_training(doc_ids: np.ndarray) -> np.ndarray:
-    return np.array([zlib.crc32(str(name).encode()) % FOLDS != HELD_OUT for name in doc_ids.tolist()], bool)
+def in_training(doc_ids: Iterable[int | None]) -> np.ndarray:
+    names = ("" if name is None else str(name) for name in doc_ids)
+    return np.array([zlib.crc32(name.encode()) % FOLDS != HELD_OUT for name in names], bool)
+
+
+def packed(values: np.ndarray, size: int = 8) -> bytes:
+    """The ``size`` lowest bytes of whole numbers, all first bytes before all second ones: these compress."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes()
+
+
+def unpacked(data: bytes, size: int = 8) -> np.ndarray:
+    whole = np.zeros((len(data) // size, 8), np.uint8)
+    whole[:, :size] = np.frombuffer(data, np.uint8).reshape(size, -1).T
+    return whole.view("<i8").ravel()
 
 
 def tokenized(docs: DataFrame) -> DataFrame:
-    """Texts as chunks of about a million tokens: the distinct words' hashes and the tokens' codes."""
+    """Texts as chunks of about a million tokens: the distinct words' hashes, frequent ones
+    first, and the tokens' places among them."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, chunk, names, texts, size = WordHashes(), TaskContext.get().partitionId() << 32, [], [], 0
 
         def pack() -> pa.RecordBatch:
-            words, codes = np.unique(np.concatenate(texts), return_inverse=True)
+            words, codes, counts = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+            order = np.argsort(-counts, kind="stable")
+            rank = np.empty(len(order), np.int64)
+            rank[order] = np.arange(len(order))
             return pa.RecordBatch.from_pydict({
-                "chunk": [chunk], "doc_ids": [np.array(names, np.int64).tobytes()],
+                "chunk": [chunk], "doc_ids": pa.array([names], pa.list_(pa.int64())),
                 "lengths": [np.array([len(t) for t in texts], np.int64).tobytes()],
-                "words": [words.tobytes()], "codes": [codes.astype(np.uint32).tobytes()]})
+                "words": [words[order].tobytes()], "codes": [packed(rank[codes], 4)]})
 
         for batch in batches:
             for name, text in zip(*map(pa.Array.to_pylist, batch.columns), strict=True):
@@ -78,15 +99,15 @@ def tokenized(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Chunk:
-    doc_ids: np.ndarray
+    doc_ids: list[int | None]
     lengths: np.ndarray
     words: np.ndarray
     codes: np.ndarray
 
     @classmethod
     def read(cls, row: dict) -> Chunk:
-        return cls(*(np.frombuffer(row[name], kind) for name, kind in (
-            ("doc_ids", np.int64), ("lengths", np.int64), ("words", np.uint64), ("codes", np.uint32))))
+        return cls(row["doc_ids"], np.frombuffer(row["lengths"], np.int64),
+                   np.frombuffer(row["words"], np.uint64), unpacked(row["codes"], 4))
 
     @property
     def trained(self) -> np.ndarray:
@@ -96,101 +117,247 @@ class Chunk:
         """The code before each token; a text's first token follows an end token."""
         return np.roll(self.codes, 1)  # each text ends with that token, the last one included
 
-    def pairs(self) -> np.ndarray:
-        return mix(self.words[self.before()] * np.uint64(0x9E3779B97F4A7C15) + self.words[self.codes])
-
 
-def chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Chunk]]:
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for row in range(batch.num_rows):
-            one = batch.slice(row, 1).to_pylist()[0]
-            yield one["chunk"], Chunk.read(one)
-
+            yield batch.slice(row, 1).to_pylist()[0]
 
-def word_rows(chunks: DataFrame) -> DataFrame:
-    """Each chunk's distinct words with their number of training tokens in it."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, chunk in chunks_of(batches):
-            counts = np.bincount(chunk.codes[chunk.trained], minlength=len(chunk.words))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(counts), name)), pa.array(chunk.words.view(np.int64)), pa.array(counts)],
-                names=["chunk", "word", "n"])
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Hashes of word pairs, from the first word's hash and the lowest bytes of the second's."""
+    return mix(first * np.uint64(0x9E3779B97F4A7C15) + (second & np.uint64((1 << 8 * KEY_BYTES) - 1)))
 
-    return chunks.mapInArrow(count, "chunk long, word long, n long")
 
+@dataclass
+class Segments:
+    """Where words and pairs are counted. A pair goes where its first word goes; the pairs of
+    words that alone would fill a segment are spread over as many as they would fill."""
+
+    count: int
+    frequent: np.ndarray  # hashes in ascending order
+    spread: np.ndarray
+
+    def of_words(self, words: np.ndarray) -> np.ndarray:
+        return (mix(words) % np.uint64(self.count)).astype(np.int64)
+
+    def of_pairs(self, chunk: Chunk) -> np.ndarray:
+        spread = np.ones(len(chunk.words), np.int64)
+        _, own, known = np.intersect1d(chunk.words, self.frequent, return_indices=True)
+        spread[own] = self.spread[known]
+        part = (chunk.words >> np.uint64(8)).astype(np.int64)[chunk.codes] % spread[chunk.before()]
+        return (self.of_words(chunk.words)[chunk.before()] + part) % self.count
+
+
+def segments_for(chunks: DataFrame) -> Segments:
+    """As many segments as the chunks need, and the words that fill more than one: at most one for each segment."""
+    count = max(SEGMENTS, int(chunks.count() * CHUNK_SEGMENTS))
+
+    def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            chunk = Chunk.read(row)
+            counts = np.bincount(chunk.codes, minlength=len(chunk.words))
+            most = 2 * count * counts > len(chunk.codes)
+            yield pa.RecordBatch.from_pydict({
+                "word": np.append(chunk.words[most].view(np.int64), 0), "n": np.append(counts[most], 0),
+                "tokens": np.append(np.zeros(most.sum(), np.int64), len(chunk.codes))})
 
-def place(pairs: np.ndarray, level: int, probe: int, size: int) -> np.ndarray:
-    """The bit that a probe reads for each pair at one level, in a segment of ``size`` bits."""
-    salt = np.uint64((level * PROBES + probe + 1) * 0xD6E8FEB86659FD93 % (1 << 64))
-    return mix(pairs ^ salt) % np.uint64(size)
+    counts = stored(chunks.mapInArrow(often, "word long, n long, tokens long").groupBy("word").agg(
+        F.sum("n").alias("n"), F.sum("tokens").alias("tokens")), "frequent-words")
+    tokens = counts.agg(F.sum("tokens")).first()[0] or 0
+    found = counts.filter(F.col("n") * count > tokens).select("word", "n").collect()
+    words = np.array([row.word for row in found], np.int64).view(np.uint64)
+    order = np.argsort(words)
+    spread = np.array([-(-row.n * count // tokens) for row in found], np.int64)
+    return Segments(count, words[order], spread[order])
 
 
 class PairFilter:
-    """One segment of the filter, with ``BITS`` bits for each power of two that a count reaches."""
+    """One segment of the filter: Bloom filter bits for each power of two that a pair's count reaches."""
 
-    def __init__(self, pairs: np.ndarray, counts: np.ndarray):
-        levels = np.frexp(counts)[1]  # 0 for 0, 1 for 1, 2 for up to 3, 3 for up to 7 and so on
-        self.bits = np.zeros(max(64, BITS * int(levels.sum())), bool)
+    def __init__(self, pairs: np.ndarray, levels: np.ndarray, probes: int):
+        self.probes = probes
+        wanted = probes * len(pairs) + LEVEL_PROBES * int((levels - 1).sum())
+        self.size = max(64, math.ceil(wanted / math.log(2) / 8) * 8)
+        bits = np.zeros(self.size, bool)
         for level in range(1, int(levels.max(initial=0)) + 1):
-            for probe in range(PROBES):
-                self.bits[place(pairs[levels >= level], level, probe, len(self.bits))] = True
-
-    def levels(self, pairs: np.ndarray) -> np.ndarray:
-        """How many powers of two, from 1 on, each pair's count reaches; 0 if not held."""
-        found, open_ = np.zeros(len(pairs), np.uint8), np.arange(len(pairs))
-        for level in range(1, 64):
-            for probe in range(PROBES):
-                # One probe at a time, so that most absent pairs take only one or two.
-                open_ = open_[self.bits[place(pairs[open_], level, probe, len(self.bits))]]
-            if not len(open_):
+            for place in places(pairs[levels >= level], level, probes, self.size):
+                bits[place] = True
+        self.bits = np.packbits(bits, bitorder="little")
+
+
+def places(pairs: np.ndarray, level: int, probes: int, size: np.ndarray | int) -> Iterator[np.ndarray]:
+    """The bits that stand for each pair at one level, in segments of ``size`` bits."""
+    drawn = mix(pairs + np.uint64(level))
+    at, step = drawn & np.uint64(0xFFFFFFFF), drawn >> np.uint64(32) | np.uint64(1)
+    for _ in range(probes if level == 1 else LEVEL_PROBES):
+        yield (at * np.uint64(size) if isinstance(size, int) else at * size) >> np.uint64(32)
+        at = (at * np.uint64(0x9E3779B1) + step) & np.uint64(0xFFFFFFFF)
+
+
+def held_levels(bits: np.ndarray, starts: np.ndarray, sizes: np.ndarray, probes: int, pairs: np.ndarray) -> np.ndarray:
+    """How many powers of two, from 1 on, each pair's count reaches by the filter; 0 if it is not held.
+
+    ``starts`` and ``sizes`` are the first bit and the number of bits of each pair's segment."""
+    found, left = np.zeros(len(pairs), np.int64), np.arange(len(pairs))
+    for level in range(1, 64):
+        passed = np.ones(len(left), bool)
+        for probe, place in enumerate(places(pairs[left], level, probes, sizes[left])):
+            place += starts[left]
+            passed &= (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+            if probe == 3 and not passed.any():
                 break
-            found[open_] = level
-        return found
+        left = left[passed]
+        if not len(left):
+            break
+        found[left] = level
+    return found
+
+
+def counted(chunks: DataFrame, segments: Segments, probes: int) -> DataFrame:
+    """Training counts by segment. Rows with a ``chunk`` answer for its words there: ``facts`` holds
+    each word's count, rounded pair counts and distinct pairs. Rows without one hold the segment's
+    filter ``bits``, its numbers of tokens, words and words seen once, and frequent words' ``facts``."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            chunk = Chunk.read(row)
+            size, trained = len(chunk.words), chunk.trained
+            home = segments.of_words(chunk.words) * size + np.arange(size)
+            asked = (segments.of_pairs(chunk) * size + chunk.before())[trained]
+            entries = np.union1d(home, asked)
+            counts = np.zeros(len(entries), np.int64)
+            counts[np.searchsorted(entries, home)] = np.bincount(chunk.codes[trained], minlength=size)
+            pairs, times = np.unique(np.searchsorted(entries, asked) * size + chunk.codes[trained], return_counts=True)
+            runs = np.bincount(pairs // size, minlength=len(entries))
+            ends = np.searchsorted(entries, np.arange(1, segments.count) * size)
+            pair_ends = np.append(0, np.cumsum(runs))[ends]
+
+            def cut(values: np.ndarray, at: np.ndarray, width: int) -> list[bytes]:
+                return [packed(part, width) for part in np.split(values, at)]
 
+            yield pa.RecordBatch.from_pydict({
+                "chunk": np.full(segments.count, row["chunk"]), "segment": np.arange(segments.count),
+                "words": cut(chunk.words[entries % size], ends, 8), "counts": cut(counts, ends, 4),
+                "runs": cut(runs, ends, 4), "seconds": cut(chunk.words[pairs % size], pair_ends, KEY_BYTES),
+                "times": cut(times, pair_ends, 4)})
+
+    def count(table: pa.Table) -> pa.Table:
+        def column(name: str, width: int) -> list[np.ndarray]:
+            return [unpacked(data, width) for data in table[name].to_pylist()]
+
+        own = column("words", 8)
+        words, places_ = np.unique(np.concatenate(own).view(np.uint64), return_inverse=True)
+        counts = np.bincount(places_, np.concatenate(column("counts", 4)), len(words)).astype(np.int64)
+        first = np.repeat(places_, np.concatenate(column("runs", 4)))
+        keys = pair_keys(words[first], np.concatenate(column("seconds", KEY_BYTES)).view(np.uint64))
+        pairs, at, codes = np.unique(keys, return_index=True, return_inverse=True)
+        levels = np.frexp(np.bincount(codes, np.concatenate(column("times", 4)), len(pairs)))[1].astype(np.int64)
+        rounded = np.bincount(first[at], 1 << levels >> 1, len(words)).astype(np.int64)
+        facts = np.stack([counts, rounded, np.bincount(first[at], minlength=len(words))])
+        held = PairFilter(pairs, levels, probes)
+        _, spread, _ = np.intersect1d(words, segments.frequent, return_indices=True)
+        answers = np.split(facts[:, places_], np.cumsum([len(part) for part in own])[:-1], axis=1)
+        none = [None] * len(own)
+        return pa.table({
+            "chunk": pa.array([*table["chunk"].to_pylist(), None], pa.int64()),
+            "segment": pa.array([*table["segment"].to_pylist(), table["segment"][0].as_py()], pa.int64()),
+            "facts": pa.array([*(packed(part.ravel()) for part in answers), packed(facts[:, spread].ravel())], pa.binary()),
+            "frequent": pa.array([*none, words[spread].tobytes()], pa.binary()),
+            "bits": pa.array([*none, held.bits.tobytes()], pa.binary()),
+            "tokens": pa.array([*none, int(counts.sum())], pa.int64()),
+            "known": pa.array([*none, int((counts > 0).sum())], pa.int64()),
+            "once": pa.array([*none, int((counts == 1).sum())], pa.int64())})
 
-def packed(pairs: np.ndarray) -> bytes:
-    """The highest bytes of sorted hashes, all first bytes before all second ones: these compress."""
-    return pairs.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - KEY_BYTES:].T.tobytes()
+    return (chunks.mapInArrow(gather, "chunk long, segment long, words binary, counts binary, runs binary, "
+                                      "seconds binary, times binary")
+            .groupBy("segment").applyInArrow(count, "chunk long, segment long, facts binary, frequent binary, "
+                                                    "bits binary, tokens long, known long, once long"))
 
 
-def unpacked(data: bytes) -> np.ndarray:
-    whole = np.zeros((len(data) // KEY_BYTES, 8), np.uint8)
-    whole[:, 8 - KEY_BYTES:] = np.frombuffer(data, np.uint8).reshape(KEY_BYTES, -1).T
-    return whole.view("<u8").ravel()
+def with_facts(chunks: DataFrame, answers: DataFrame, segments: Segments, frequent: dict[int, np.ndarray]) -> DataFrame:
+    """Chunks with the ``facts`` of their words, in the words' order."""
 
+    def attach(own: pa.Table, found: pa.Table) -> pa.Table:
+        chunk = Chunk.read(own.to_pylist()[0])
+        size = len(chunk.words)
+        home = segments.of_words(chunk.words) * size + np.arange(size)
+        entries = np.union1d(home, (segments.of_pairs(chunk) * size + chunk.before())[chunk.trained])
+        facts = np.concatenate([unpacked(data).reshape(3, -1) for data in found.sort_by("segment")["facts"].to_pylist()],
+                               axis=1)[:, np.searchsorted(entries, home)]
+        for code in np.flatnonzero(np.isin(chunk.words, segments.frequent)):
+            facts[:, code] = frequent[int(chunk.words[code])]
+        return own.append_column("facts", pa.array([packed(facts.ravel())], pa.binary()))
 
-def pair_levels(chunks: DataFrame) -> DataFrame:
-    """What the filter of all training word pairs says of each chunk's distinct pairs: per
-    ``chunk`` and ``segment`` a byte for each pair, in the order of their hashes."""
-    segments = SEGMENTS
-    while segments * SEGMENT_CHUNKS < chunks.count():
-        segments *= 2
-    shift = np.uint64(65 - segments.bit_length())
+    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(attach, f"{CHUNKS}, facts binary")
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, chunk in chunks_of(batches):
-            pairs, codes = np.unique(chunk.pairs(), return_inverse=True)
-            counts = np.bincount(codes[chunk.trained], minlength=len(pairs)).astype(np.uint32)
-            ends = np.searchsorted(pairs >> shift, np.arange(segments + 1))
-            spans = list(zip(ends, ends[1:], strict=False))
-            yield pa.RecordBatch.from_pydict({
-                "chunk": pa.array(np.full(segments, name)), "segment": pa.array(range(segments), pa.int32()),
-                "pairs": [packed(pairs[a:b]) for a, b in spans],
-                "counts": [counts[a:b].tobytes() for a, b in spans]})
 
-    def probe(table: pa.Table) -> pa.Table:
-        keys = [unpacked(pairs) for pairs in table["pairs"].to_pylist()]
-        pairs, codes = np.unique(np.concatenate(keys), return_inverse=True)
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32)
-        counts = np.bincount(codes, counts, len(pairs)).astype(np.int64)
-        levels = PairFilter(pairs, counts).levels(pairs)[codes]
-        ends = np.cumsum([len(own) for own in keys])
-        return pa.table({"chunk": table["chunk"], "segment": table["segment"], "levels": pa.array(
-            [own.tobytes() for own in np.split(levels, ends[:-1])], pa.binary())})
+@dataclass
+class Model:
+    """The corpus-wide numbers of the language model."""
+
+    tokens: int
+    known: int
+    once: int
+
+    def alone(self, count: np.ndarray) -> np.ndarray:
+        """A word's share of all tokens; that of the unknown word is the share of words seen once."""
+        unknown = (self.once + 1) / (self.tokens + 2)
+        return np.where(count > 0, (1 - unknown) * count / max(self.tokens, 1), unknown)
+
+    def after(self, alone: np.ndarray, levels: np.ndarray, facts: np.ndarray) -> np.ndarray:
+        """Probability of words with shares ``alone`` after words with ``facts``, by their pairs' levels."""
+        count, rounded, distinct = facts
+        weight = np.where(count > 0, (count - distinct + PAIR_PRIOR) / (count + 1), 0)
+        return (1 - weight) * alone + weight * (1 << levels >> 1) / np.maximum(rounded, 1)
+
+
+def slices_of(sizes: list[int]) -> Iterator[tuple[int, int]]:
+    """Runs of segments, first and end, that together take at most ``SLICE_BYTES`` or are one segment."""
+    first, total = 0, 0
+    for segment, size in enumerate(sizes):
+        if segment > first and total + size > SLICE_BYTES:
+            yield first, segment
+            first, total = segment, 0
+        total += size
+    yield first, len(sizes)
+
+
+SCORES = ("chunk long, place long, doc_id long, held_out boolean, n_tokens long, n_known long, "
+          "train_tokens long, base_score double, score double")
+
+
+def scored_part(chunks: DataFrame, segments: Segments, model: Model, probes: int, held: Broadcast,
+                first: int, sizes: np.ndarray) -> DataFrame:
+    """Scores of all texts from those of their pairs that lie in the segments from ``first`` on,
+    whose filter bits ``held`` has one after the other, in ``sizes``."""
+    starts = np.cumsum(sizes) - sizes
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(held.value, np.uint8)
+        for row in rows_of(batches):
+            chunk, facts = Chunk.read(row), unpacked(row["facts"]).reshape(3, -1)
+            count, before = facts[0], chunk.before()
+            own = segments.of_pairs(chunk) - first
+            tokens = np.flatnonzero((own >= 0) & (own < len(sizes)))
+            tokens = tokens[np.argsort(own[tokens], kind="stable")]  # a segment's bits are read together
+            own, word, context = own[tokens], chunk.codes[tokens], before[tokens]
+            levels = np.zeros(len(tokens), np.int64)
+            seen = np.flatnonzero((count[word] > 0) & (count[context] > 0))
+            levels[seen] = held_levels(bits, starts[own[seen]], sizes[own[seen]], probes,
+                                       pair_keys(chunk.words[context[seen]], chunk.words[word[seen]]))
+            logs = np.zeros(len(chunk.codes))
+            logs[tokens] = np.log10(model.after(model.alone(count)[word], levels, facts[:, context]))
+            base = np.log10((count + 1) / (model.tokens + model.known + 1))[chunk.codes]
+            at = np.cumsum(chunk.lengths) - chunk.lengths
+            yield pa.RecordBatch.from_pydict({
+                "chunk": np.full(len(at), row["chunk"]), "place": np.arange(len(at)),
+                "doc_id": pa.array(chunk.doc_ids, pa.int64()), "held_out": ~in_training(chunk.doc_ids),
+                "n_tokens": chunk.lengths, "n_known": np.add.reduceat((count[chunk.codes] > 0).astype(np.int64), at),
+                "train_tokens": np.full(len(at), model.tokens), "base_score": np.add.reduceat(base, at),
+                "score": np.add.reduceat(logs, at)})
 
-    return (chunks.mapInArrow(gather, "chunk long, segment int, pairs binary, counts binary")
-            .groupBy("segment").applyInArrow(probe, "chunk long, segment int, levels binary"))
+    return chunks.mapInArrow(score, SCORES)
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -200,40 +367,34 @@ def score_documents(docs: DataFrame) -> DataFrame:
     ``train_tokens``, ``base_score`` (a smoothed word-frequency model) and ``score``, both
     the log10 probability of the whole text.
     """
+    spark = docs.sparkSession
     chunks = stored(tokenized(docs), "chunks")
-    rows = word_rows(chunks)
-    words = stored(rows.groupBy("word").agg(F.sum("n").alias("count")), "words")
-    total, known, once = (value or 0 for value in words.filter("count > 0").agg(
-        F.sum("count"), F.count("*"), F.sum((F.col("count") == 1).cast("long"))).first())
-    unknown = (once + 1) / (total + 2)
-
-    def score(own: pa.Table, facts: pa.Table) -> pa.Table:
-        chunk = Chunk.read(own.to_pylist()[0])
-        counts = facts.filter(pc.is_valid(facts["word"]))
-        levels = facts.filter(pc.is_valid(facts["segment"])).sort_by("segment")["levels"].to_pylist()
-        levels = np.frombuffer(b"".join(levels), np.uint8).astype(np.int64)
-        held = (1 << levels >> 1)[np.unique(chunk.pairs(), return_inverse=True)[1]]
-        order = np.argsort(counts["word"].to_numpy().view(np.uint64))
-        count = counts["count"].to_numpy()[order]
-        token = count[chunk.codes]
-        alone = np.where(count > 0, (1 - unknown) * count / max(total, 1), unknown)[chunk.codes]
-        context = count[chunk.before()]
-        pair = np.minimum(held, np.minimum(token, context))
-        mixed = (1 - PAIR_WEIGHT) * alone + PAIR_WEIGHT * pair / np.maximum(context, 1)
-        starts = np.cumsum(chunk.lengths) - chunk.lengths
-        base = np.log10((count + 1) / (total + known + 1))[chunk.codes]
-        return pa.table({
-            "doc_id": chunk.doc_ids, "held_out": ~in_training(chunk.doc_ids), "n_tokens": chunk.lengths,
-            "n_known": np.add.reduceat((token > 0).astype(np.int64), starts),
-            "train_tokens": np.full(len(starts), total, np.int64),
-            "base_score": np.add.reduceat(base, starts),
-            "score": np.add.reduceat(np.log10(np.where(context > 0, mixed, alone)), starts)})
-
-    asked = rows.select("chunk", "word").join(words, "word").unionByName(
-        pair_levels(chunks), allowMissingColumns=True)
-    return chunks.groupBy("chunk").cogroup(asked.groupBy("chunk")).applyInArrow(
-        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-               "base_score double, score double")
+    segments = segments_for(chunks)
+    words = chunks.agg(F.sum(F.length("words") / 8)).first()[0] or 1  # no fewer than there are different ones
+    probes = math.ceil(math.log2(words)) + SPARE_PROBES
+    table = stored(counted(chunks, segments, probes), "pair-filter")
+    filters = table.filter("chunk IS NULL")
+    parts = filters.select("segment", "facts", "frequent", "tokens", "known", "once",
+                           F.length("bits").alias("size")).orderBy("segment").collect()
+    model = Model(*(sum(part[name] for part in parts) for name in ("tokens", "known", "once")))
+    frequent: dict[int, np.ndarray] = {}
+    for part in parts:
+        for word, facts in zip(np.frombuffer(part.frequent, np.uint64).tolist(), unpacked(part.facts).reshape(3, -1).T, strict=True):
+            frequent[word] = frequent.get(word, 0) + facts
+    ready = stored(with_facts(chunks, table.filter("chunk IS NOT NULL").select("chunk", "segment", "facts"),
+                              segments, frequent), "counted-chunks")
+    sizes = dict.fromkeys(range(segments.count), 0) | {part.segment: part.size for part in parts}
+    scores = []
+    for first, end in slices_of(list(sizes.values())):
+        held = {row.segment: row.bits for row in filters.filter(F.col("segment").between(first, end - 1))
+                .select("segment", "bits").collect()}
+        bits = spark.sparkContext.broadcast(b"".join(held.get(i, b"") for i in range(first, end)))
+        lengths = np.array([8 * sizes[i] for i in range(first, end)], np.uint64)
+        scores.append(stored(scored_part(ready, segments, model, probes, bits, first, lengths), "scores"))
+        bits.destroy()
+    columns = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score"]
+    return functools.reduce(DataFrame.unionByName, scores).groupBy("chunk", "place").agg(
+        *(F.first(name).alias(name) for name in columns), F.sum("score").alias("score")).drop("chunk", "place")
 
 
 def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
