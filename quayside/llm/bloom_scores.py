@@ -28,14 +28,15 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.common import WordHashes, documents, mix, split_words, stored, text_bytes
+from quayside.llm.common import WordHashes, documents, mix, slices, split_words, stored, text_bytes
+from quayside.session import run_dir
 
 CHUNK_TOKENS = 1_000_000
 #: Segments of the filter there are at least, and segments for each chunk of text where there are more.
 SEGMENTS = 256
 CHUNK_SEGMENTS = 0.25
 #: Bytes of the filter that are broadcast at a time.
-SLICE_BYTES = 64 << 20
+SLICE_BYTES = 32 << 20
 #: Bytes by which a pair's second word is known.
 KEY_BYTES = 5
 #: Probes for each further power of two, and those for the first beyond one for each doubling of the vocabulary.
@@ -83,7 +84,7 @@ def tokenized(docs: DataFrame) -> DataFrame:
                 "lengths": [np.array([len(t) for t in texts], np.int64).tobytes()],
                 "words": [words[order].tobytes()], "codes": [packed(rank[codes], 4)]})
 
-        for batch in batches:
+        for batch in slices(batches):
             for name, text in zip(*map(pa.Array.to_pylist, batch.columns), strict=True):
                 names.append(name)
                 texts.append(np.append(hashes.of(split_words(text)), np.uint64(END)))
@@ -368,7 +369,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     the log10 probability of the whole text.
     """
     spark = docs.sparkSession
-    chunks = stored(tokenized(docs), "chunks")
+    path = run_dir(spark, "chunks")
+    tokenized(docs).write.parquet(path)
+    chunks = spark.read.schema(CHUNKS).parquet(path)
     segments = segments_for(chunks)
     words = chunks.agg(F.sum(F.length("words") / 8)).first()[0] or 1  # no fewer than there are different ones
     probes = math.ceil(math.log2(words)) + SPARE_PROBES
@@ -383,6 +386,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
             frequent[word] = frequent.get(word, 0) + facts
     ready = stored(with_facts(chunks, table.filter("chunk IS NOT NULL").select("chunk", "segment", "facts"),
                               segments, frequent), "counted-chunks")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)  # written above; its rows are in the new table
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
     sizes = dict.fromkeys(range(segments.count), 0) | {part.segment: part.size for part in parts}
     scores = []
     for first, end in slices_of(list(sizes.values())):
