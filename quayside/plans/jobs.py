@@ -520,6 +520,11 @@ def port_peak_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
     return congestion.port_peak_occupancy(_fact_berthing(PortTables(spark, base_dir)))
 
 
+def port_queue_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per port: the times when at least one ship was waiting for a berth throughout."""
+    return congestion.port_queue_periods(_fact_berthing(PortTables(spark, base_dir)))
+
+
 def port_productivity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per port and year: tonnes handled per hour of operation."""
     t = PortTables(spark, base_dir)

@@ -7,14 +7,14 @@ from importlib import resources
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.operators.congestion import port_peak_occupancy
+from quayside.operators.congestion import port_peak_occupancy, port_queue_periods
 from quayside.plans import jobs, star_schema
 from quayside.session import run_dir
 from quayside.sources.tables import PortTables
 from tests.compare import assert_same, normalise
 
 
-@pytest.mark.parametrize("name", ["star_schema_load", "port_peak_occupancy", "port_productivity"])
+@pytest.mark.parametrize("name", ["star_schema_load", "port_peak_occupancy", "port_productivity", "port_queue_periods"])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_matches_sql(spark, request, which, name):
     base = request.getfixturevalue(which)
@@ -69,3 +69,19 @@ def test_occupancy_of_a_busy_port(spark):
     assert sum(r.berthings for r in found) == 600
     assert max(r.peak_ships for r in found) == max(at)
     assert abs(sum(r.mean_ships * r.berthings for r in found) - sum(at)) < 1e-6
+
+
+def test_queues_of_one_port(spark):
+    """Made-up waits: touching, nested, over several days, a fraction of a second apart, and unusable ones."""
+    rows = [(1, "P", "02/01/2020 00:00:00", "48"), (2, "P", "02/01/2020 06:00:00", "6"), (3, "P", "01/01/2020 12:00:00", "1"),
+            (4, "P", "02/01/2020 08:00:00", "1.999999"), (5, "Q", "02/01/2020 08:00:00", "0.5"), (5, "Q", "02/01/2020 08:00:00", "0.5"),
+            (6, "P", "02/01/2020 00:00:00", "99999999"), (7, "P", "31/02/2020 00:00:00", "5"), (8, None, "02/01/2020 00:00:00", "5"),
+            (9, "P", "03/01/2020 00:00:00", "0"), (10, "P", None, "5"), (11, "P", "03/01/2020 00:00:00", None)]
+    fact = spark.createDataFrame(rows, "id int, PortoAtracacao string, DataAtracacao string, t string").select(
+        "id", "PortoAtracacao", "DataAtracacao", F.col("t").cast("decimal(24,6)").alias("TEsperaAtracacao"))
+    found = port_queue_periods(fact).orderBy("port", "started").collect()
+    assert [(r.port, str(r.started), str(r.ended), r.ships, float(r.ship_hours)) for r in found] == [
+        ("P", "2019-12-31 00:00:00", "2020-01-02 06:00:00", 3, 55.0),
+        ("P", "2020-01-02 06:00:00.003600", "2020-01-02 08:00:00", 1, 1.999999),
+        ("Q", "2020-01-02 07:30:00", "2020-01-02 08:00:00", 1, 0.5)]
+    assert port_queue_periods(fact.limit(0)).count() == 0
