@@ -45,7 +45,7 @@ NAMES = re.compile(r"(?<![a-z-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)|'([^']*)|(
 SIDE_NAME = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|"
     r"complementary|contentinfo|cookies?|consent|disqus|footer|menu|modal|nav\w*|newsletter|notices?|"
-    r"popup|promo\w*|related|repl(?:y|ies)|search|share|sharing|sidebar|social|sponsor\w*|subscribe|"
+    r"popup|promo\w*|related|repl(?:y|ies)|search|shar(?:e|ing)(?=$|[-_](?:bar|box|buttons?|icons?|links?|menu|tools?))|sidebar|social|sponsor\w*|subscribe|"
     r"toolbar|widget)(?![a-z])", re.I)
 #: Names that tell what a container has or shows, not what it is.
 STATE_NAME = re.compile(r"(?:has|with|without|no|show|hide)[-_]|.*[-_](?:open|closed|enabled|disabled|visible|hidden)$", re.I)
@@ -77,6 +77,18 @@ LABELLED_BLOCKS = """
  24 0.00  33 0.00  52 0.00 0 0 1
   8 0.00   3 0.90  66 0.00 0 0 1
   6 0.00  48 0.00  57 0.04 0 0 1
+  3 0.00   0 0.00  40 0.00 0 0 1
+  2 0.00   1 1.00  35 0.00 0 0 1
+  4 0.00   2 1.00  60 0.00 0 0 1
+  1 0.00  30 0.00  45 0.00 0 0 1
+  5 0.00  22 0.00  18 0.00 0 0 1
+  3 0.00  64 0.00   0 0.00 0 0 1
+  2 0.00  28 0.00   3 0.00 0 0 1
+  3 0.00   2 0.00  31 0.00 0 0 1
+ 25 0.00   1 1.00  30 0.00 0 0 1
+ 30 0.00   2 1.00   2 1.00 0 0 1
+ 12 0.00   3 1.00  16 0.00 0 0 1
+ 18 0.00  12 0.00   1 1.00 0 0 1
   1 1.00   0 0.00   1 1.00 0 1 0
   1 1.00   1 1.00   1 1.00 0 1 0
   2 1.00   1 1.00   8 0.00 0 1 0

@@ -37,6 +37,20 @@ def test_articles_beside_the_article():
         assert main_text(f"<div>{story}</div>{side}<article>{story * 3}</article>") == main_text(story)
 
 
+def test_short_blocks_without_article_tags():
+    """Made-up pages whose article only shows by its words and links."""
+    long = "A long paragraph that tells the story in many more words than any menu has, and then some."
+    menu = '<div><ul><li><a href="/">Home</a><li><a href="/n">All news</a></ul></div>'
+    for parts in (["Big news", long, long], ["Big news", long, "It rained.", long], [long, "Why so?", long, "The end."],
+                  ["Big news", "By Ann", long, long]):
+        page = "".join(f"<p>{part}</p>" for part in parts)
+        assert main_text(f"<body><div>{page}</div>") == "\n".join(parts)
+        assert main_text(f"<body>{menu}<div>{page}</div>") == "\n".join(parts)
+    assert main_text(f'<body><div><p>{long}</p><p><a href="/x">More</a></p><p>{long}</p></div>').count(long) == 2
+    assert main_text(f"<article><p>{long}</p><div class='share-price'>Up 3%</div></article>") == f"{long}\nUp 3%"
+    assert main_text(f"<article><p>{long}</p><div class='share-buttons'>Tell a friend</div></article>") == long
+
+
 def test_tree_agrees_with_its_labels():
     for line in LABELLED_BLOCKS.strip().splitlines():
         *features, label = map(float, line.split())
