@@ -123,3 +123,11 @@ def test_country_forecast_is_close_to_known_years(spark, large_dir, year):
     forecast = analytics.forecast_monthly_berthings(fact, history_until=year - 1)
     predicted = forecast.agg(F.sum("forecast")).first()[0]
     assert abs(predicted - seen) <= 0.15 * seen
+
+
+def test_years_with_different_columns_are_stacked(spark):
+    first = spark.createDataFrame([(1, "a"), (1, "a")], "id int, port string")
+    second = spark.createDataFrame([("b", 2, 5)], "port string, id int, ships int")
+    stacked = reports.union_years([first, second])
+    assert stacked.columns == ["id", "port", "ships"]
+    assert sorted(map(tuple, stacked.collect()), key=str) == [(1, "a", None), (1, "a", None), (2, "b", 5)]
