@@ -11,7 +11,8 @@ pairs repeat. The probabilities of all words after any word, with one unknown wo
 seen in training, add up to 1: an absent pair passes so rarely that this holds for any vocabulary.
 
 Defined cases: a null text counts as empty and has only its end token; a text without
-id is in the training part; repeated rows are scored each; without training text every word is unknown; extra columns are ignored.
+id is in the training part; repeated rows are scored each; without training text every
+word is unknown; extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -248,9 +249,9 @@ def counted(chunks: DataFrame, segments: Segments, probes: int) -> DataFrame:
             return [unpacked(data, width) for data in table[name].to_pylist()]
 
         own = column("words", 8)
-        words, places_ = np.unique(np.concatenate(own).view(np.uint64), return_inverse=True)
-        counts = np.bincount(places_, np.concatenate(column("counts", 4)), len(words)).astype(np.int64)
-        first = np.repeat(places_, np.concatenate(column("runs", 4)))
+        words, entry = np.unique(np.concatenate(own).view(np.uint64), return_inverse=True)
+        counts = np.bincount(entry, np.concatenate(column("counts", 4)), len(words)).astype(np.int64)
+        first = np.repeat(entry, np.concatenate(column("runs", 4)))
         keys = pair_keys(words[first], np.concatenate(column("seconds", KEY_BYTES)).view(np.uint64))
         pairs, at, codes = np.unique(keys, return_index=True, return_inverse=True)
         levels = np.frexp(np.bincount(codes, np.concatenate(column("times", 4)), len(pairs)))[1].astype(np.int64)
@@ -258,7 +259,7 @@ def counted(chunks: DataFrame, segments: Segments, probes: int) -> DataFrame:
         facts = np.stack([counts, rounded, np.bincount(first[at], minlength=len(words))])
         held = PairFilter(pairs, levels, probes)
         _, spread, _ = np.intersect1d(words, segments.frequent, return_indices=True)
-        answers = np.split(facts[:, places_], np.cumsum([len(part) for part in own])[:-1], axis=1)
+        answers = np.split(facts[:, entry], np.cumsum([len(part) for part in own])[:-1], axis=1)
         none = [None] * len(own)
         return pa.table({
             "chunk": pa.array([*table["chunk"].to_pylist(), None], pa.int64()),
@@ -382,7 +383,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     model = Model(*(sum(part[name] for part in parts) for name in ("tokens", "known", "once")))
     frequent: dict[int, np.ndarray] = {}
     for part in parts:
-        for word, facts in zip(np.frombuffer(part.frequent, np.uint64).tolist(), unpacked(part.facts).reshape(3, -1).T, strict=True):
+        names = np.frombuffer(part.frequent, np.uint64).tolist()
+        for word, facts in zip(names, unpacked(part.facts).reshape(3, -1).T, strict=True):
             frequent[word] = frequent.get(word, 0) + facts
     ready = stored(with_facts(chunks, table.filter("chunk IS NOT NULL").select("chunk", "segment", "facts"),
                               segments, frequent), "counted-chunks")
