@@ -54,3 +54,10 @@ def test_dedupe_is_idempotent_and_matches_audit(spark, odd_dir):
     assert dedupe_rows(once).count() == once.count()
     audit = {r.table: r for r in jobs.duplicate_row_audit(spark, odd_dir).collect()}
     assert once.count() == audit["berthings"].distinct_rows
+
+
+def test_orphans_hold_no_table_whole(spark, small_dir, capsys):
+    """Ids grow with the deliveries, so neither join may keep all of them in every task."""
+    jobs.orphan_cargo(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
