@@ -56,8 +56,9 @@ def test_dedupe_is_idempotent_and_matches_audit(spark, odd_dir):
     assert once.count() == audit["berthings"].distinct_rows
 
 
-def test_orphans_hold_no_table_whole(spark, small_dir, capsys):
+@pytest.mark.parametrize("job", [jobs.orphan_cargo, jobs.orphan_durations])
+def test_orphans_hold_no_table_whole(spark, small_dir, capsys, job):
     """Ids grow with the deliveries, so neither join may keep all of them in every task."""
-    jobs.orphan_cargo(spark, small_dir).explain()
+    job(spark, small_dir).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
