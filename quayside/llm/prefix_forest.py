@@ -122,7 +122,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int) -> Da
 
     index, index_parts = blocks(clean(vectors), BLOCK_ROWS)
     asked, asked_parts = blocks(clean(queries), BLOCK_ROWS)
-    # Each block of queries meets each block of vectors once; pairs spread over all tasks.
+    # Each block of queries meets each block of vectors once; pairs spread over all tasks. A sort-merge
+    # join keeps them off the driver: the blocks take far more than the files they are estimated from.
     index = index.withColumn("asked_part", F.explode(F.sequence(F.lit(0), F.lit(asked_parts - 1))))
     asked = (asked.toDF("length", "asked_ids", "asked_vectors", "asked_part")
              .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(index_parts - 1)))))
@@ -140,7 +141,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int) -> Da
                         [pa.int64(), pa.int64(), pa.float64()])], names=["query_id", "vec_id", "score"])
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (index.join(asked, ["length", "part", "asked_part"])
+    return (index.join(asked.hint("merge"), ["length", "part", "asked_part"])
             .select("length", "ids", "vectors", "asked_ids", "asked_vectors")
             .mapInArrow(search, "query_id long, vec_id long, score double")
             .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= count)

@@ -38,3 +38,10 @@ def test_odd_vectors(spark):
         (0, 1), (0, 10), (1, 0), (1, 10), (2, 0), (2, 1), (10, 0), (10, 1)]
     assert abs(found[4].score - 0.5 ** 0.5) < 1e-12
     assert nearest_neighbours(df.limit(0), df, 2).count() == 0
+
+
+def test_blocks_are_not_broadcast(spark, capsys):
+    df = spark.createDataFrame([(i, [1.0, i + 1.0], "") for i in range(20)], SCHEMA)
+    nearest_neighbours(df, df, 2).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
