@@ -9,7 +9,8 @@ under signatures that leave out two parts, words whose lengths differ by one und
 signatures that leave out one. The join is an equi-join and misses nothing.
 
 Pairs are verified in two steps: one edit leaves either the first or the last half of the
-shorter word as it was, and the edit distance must be one.
+shorter word as it was, and the edit distance must be one. All joins are sort-merge joins: the
+stored words are small files, but their signatures are too many to be sent whole to every task.
 
 A word's form is its most frequent near word, if that is several times as frequent. Forms
 are followed to the last one, the word's root.
@@ -114,7 +115,7 @@ def near_pairs(words: DataFrame) -> DataFrame:
     """``word``, ``n``, ``near`` and ``near_n`` for every two words one edit apart, both ways round."""
 
     def verified(one: DataFrame, other: DataFrame, extra=None) -> DataFrame:
-        a, b = one.alias("a"), other.alias("b")
+        a, b = one.alias("a"), other.hint("merge").alias("b")
         alike = (F.col("a.first_half") == F.col("b.first_half")) | (F.col("a.last_half") == F.col("b.last_half"))
         alike = alike if extra is None else alike & extra
         return a.join(b, (F.col("a.signature") == F.col("b.signature")) & alike
@@ -132,7 +133,7 @@ def last_forms(forms: DataFrame) -> DataFrame:
     links = stored(forms.select("word", F.col("form").alias("root")), "roots")
     while True:
         further = links.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        links = stored(links.join(further, "root", "left").select(
+        links = stored(links.join(further.hint("merge"), "root", "left").select(
             "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
         if links.filter("moved").isEmpty():
             return links.drop("moved")
@@ -148,10 +149,10 @@ def spelling_variants(docs: DataFrame, least_letters: int, least_count: int, rat
     # The struct sorts by count, greatest first, then by word.
     near = near_pairs(words).groupBy("word").agg(F.count("*").alias("n_near"), F.min(
         F.struct((-F.col("near_n")).alias("n"), F.col("near").alias("word"))).alias("best"))
-    known = stored(words.join(near, "word", "left").withColumn("known", -F.col("best.n") >= ratio * F.col("n")).select(
+    known = stored(words.join(near.hint("merge"), "word", "left").withColumn("known", -F.col("best.n") >= ratio * F.col("n")).select(
         "word", F.when(F.col("known"), F.col("best.word")).alias("form"), "n",
         F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(F.col("known"), -F.col("best.n")).alias("form_n")), "variants")
     roots = last_forms(known.filter("form IS NOT NULL"))
-    return known.join(roots, "word", "left").select(
+    return known.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from quayside.llm.spelling_variants import spelling_variants, word_counts
+from quayside.llm.spelling_variants import near_pairs, spelling_variants, word_counts
 
 
 def one_edit_apart(a: str, b: str) -> bool:
@@ -48,3 +48,9 @@ def test_variants_match_comparing_all_words(spark, small_dir):
 
 def test_empty_table(spark, odd_documents):
     assert spelling_variants(odd_documents.limit(0), 5, 3, 2).count() == 0
+
+
+def test_signatures_are_not_broadcast(spark, capsys):
+    near_pairs(spark.createDataFrame([("house", 3), ("houses", 4)], "word string, n long")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
