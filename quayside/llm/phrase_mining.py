@@ -44,6 +44,10 @@ PIECES = bytes.maketrans(b".,;:!?\x0a\x0b\x0c\x0d\x09", b"\n" * 10 + b" ")
 UNKNOWN_LANGUAGE = "und"
 CHUNKS = "shard int, lang string, words array<string>, ids binary, codes binary"
 PHRASES = "first long, second long, third long, since int, n long"
+#: Chunks written to a file, so that readers and writers hold few at a time.
+FILE_CHUNKS = 4
+#: Groups of a language's phrases that are ranked on their own first.
+RANKED_GROUPS = 64
 #: Counts have up to 15 digits here, so that no product needs more than 38.
 WHOLE = "decimal(15,0)"
 
@@ -129,7 +133,8 @@ def phrase_rows(chunks: DataFrame, scan: int, shards: int, since_words, since_pa
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_table, pair_table = since_words.value, since_pairs.value
         for batch in batches:
-            for ids, codes in zip(*map(pa.Array.to_pylist, batch.columns), strict=True):
+            for row in range(batch.num_rows):
+                ids, codes = (column[row].as_buffer() for column in batch.columns)
                 ids = np.r_[np.uint64(0), np.frombuffer(ids, np.uint64)]
                 codes = np.frombuffer(codes, np.uint32)
                 active = word_table[slots(ids)]
@@ -202,13 +207,24 @@ def score(whole: str, left: str, right: str):
     return F.expr(f"cast(({whole} * {whole} * 1000000BD) div ({left} * {right}) as long)")
 
 
+def best_of_each(found: DataFrame, top: int) -> DataFrame:
+    """The ``top`` phrases of every language with their ``rank``.
+
+    A language's phrases are ranked in groups first, so that no task sorts all of them."""
+    best_first = F.desc("score"), F.desc("a"), "phrase"
+    group = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_GROUPS))).orderBy(*best_first)
+    found = found.withColumn("rank", F.row_number().over(group)).filter(F.col("rank") <= top)
+    return found.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*best_first))).filter(
+        F.col("rank") <= top)
+
+
 def phrases(docs: DataFrame, least: int, top: int, shards: int = SHARDS) -> DataFrame:
     """The ``top`` phrases of two and three words of every language.
 
     A phrase occurs at least ``least`` times, and at least half of these are not within one
     longer phrase of that kind. Returns ``lang``, ``rank``, ``phrase``, its count ``a``, the counts
     ``l`` and ``r`` of the parts it is cut into, ``n`` (all words of the language) and ``score``."""
-    words, found = count_phrases(stored(tokenized(docs, shards), "chunks"), shards, least)
+    words, found = count_phrases(stored(tokenized(docs, shards), "chunks", FILE_CHUNKS), shards, least)
     sizes = words.groupBy("lang").agg(F.sum("n").alias("n"))
     known = words.filter(F.col("n") >= least)
 
@@ -235,8 +251,7 @@ def phrases(docs: DataFrame, least: int, top: int, shards: int = SHARDS) -> Data
         "lang", F.concat_ws(" ", "first_word", "second_word", "third_word").alias("phrase"), F.col("n").alias("a"),
         F.expr("if(first_cut, first_n, start_n)").alias("l"), F.expr("if(first_cut, end_n, third_n)").alias("r"),
         F.least("early", "late").alias("score"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = pairs.union(triples).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+    best = best_of_each(pairs.union(triples), top)
     return best.join(sizes, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.llm.phrase_mining import phrases, score
+from quayside.llm.phrase_mining import best_of_each, phrases, score
 
 
 def expected(rows, least: int, top: int) -> set:
@@ -60,3 +60,13 @@ def test_scores_are_exact_beyond_64_bits(spark):
 def test_empty_table(spark, odd_documents):
     empty = odd_documents.withColumn("lang", F.lit("en")).limit(0)
     assert phrases(empty, least=10, top=5).count() == 0
+
+
+def test_no_task_sorts_all_phrases_of_a_language(spark):
+    """Equal scores and counts over several groups, ranked as if all were sorted at once."""
+    rows = [("en", f"w{i} w{i % 7}", i % 5, i % 3) for i in range(3_000)]
+    found = best_of_each(spark.createDataFrame(rows, "lang string, phrase string, score long, a long"), 20)
+    best = sorted(rows, key=lambda row: (-row[2], -row[3], row[1].encode()))[:20]
+    assert sorted((row.rank, row.phrase) for row in found.collect()) == [(i, row[1]) for i, row in enumerate(best, 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 2 and "pmod" in plan
