@@ -17,15 +17,15 @@ CACHED_WORDS = 200_000
 ROWS_AT_ONCE = 500
 
 
-def stored(df: DataFrame, label: str, file_rows: int = 0) -> DataFrame:
+def stored(df: DataFrame, label: str, **options: object) -> DataFrame:
     """Write a table to a fresh folder under the shared checkpoint folder and read it back.
 
     Later steps then start from files that every executor can reach, so a lost
-    executor costs only its own tasks. Tables with large rows are written in files of
-    ``file_rows`` at most: a file's rows are held together when written and read.
+    executor costs only its own tasks. ``options`` are those of the writer. Tables with
+    large rows need a small ``maxRecordsPerFile``: a file's rows are held together when written and read.
     """
     path = run_dir(df.sparkSession, label)
-    df.write.option("maxRecordsPerFile", file_rows).parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

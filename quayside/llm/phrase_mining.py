@@ -224,7 +224,7 @@ def phrases(docs: DataFrame, least: int, top: int, shards: int = SHARDS) -> Data
     A phrase occurs at least ``least`` times, and at least half of these are not within one
     longer phrase of that kind. Returns ``lang``, ``rank``, ``phrase``, its count ``a``, the counts
     ``l`` and ``r`` of the parts it is cut into, ``n`` (all words of the language) and ``score``."""
-    words, found = count_phrases(stored(tokenized(docs, shards), "chunks", FILE_CHUNKS), shards, least)
+    words, found = count_phrases(stored(tokenized(docs, shards), "chunks", maxRecordsPerFile=FILE_CHUNKS), shards, least)
     sizes = words.groupBy("lang").agg(F.sum("n").alias("n"))
     known = words.filter(F.col("n") >= least)
 
