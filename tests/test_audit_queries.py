@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from quayside.operators import audits
 from quayside.plans import jobs
+from quayside.sources.tables import PortTables
 from tests.compare import assert_same
 from tests.test_core_queries import sql
 
@@ -62,3 +64,9 @@ def test_orphans_hold_no_table_whole(spark, small_dir, capsys, job):
     job(spark, small_dir).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_orphans_are_sought_in_small_tasks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(audits, "ROWS_PER_TASK", 50)
+    rows = PortTables(spark, small_dir).berthing_times.count()
+    assert jobs.orphan_durations(spark, small_dir).rdd.getNumPartitions() >= rows / 50
