@@ -22,6 +22,7 @@ none; columns besides ``text`` and ``lang`` are ignored.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -33,10 +34,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.common import documents, mix, stored, text_bytes
+from quayside.llm.common import documents, mix, slices, stored, text_bytes
 
 SHARDS = 2
-CHUNK_BYTES, OPEN_BYTES = 6_000_000, 24_000_000
+CHUNK_BYTES, OPEN_BYTES = 6_000_000, 12_000_000
 #: Slots of an activation table, as bits of a hash; a slot takes one byte.
 SLOT_BITS = 24
 #: Signs and line breaks end a piece; no phrase goes beyond one.
@@ -44,6 +45,10 @@ PIECES = bytes.maketrans(b".,;:!?\x0a\x0b\x0c\x0d\x09", b"\n" * 10 + b" ")
 UNKNOWN_LANGUAGE = "und"
 CHUNKS = "shard int, lang string, words array<string>, ids binary, codes binary"
 PHRASES = "first long, second long, third long, since int, n long"
+#: A chunk's phrases are counted in so many groups, one after another.
+COUNTED_GROUPS = 4
+#: Positions of a chunk whose pairs are looked up at a time.
+STRETCH = 100_000
 #: Chunks written to a file, so that readers and writers hold few at a time.
 FILE_CHUNKS = 4
 #: Groups of a language's phrases that are ranked on their own first.
@@ -75,7 +80,7 @@ def tokenized(docs: DataFrame, shards: int) -> DataFrame:
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, held, sizes = TaskContext.get().partitionId(), {}, {}
-        for batch in batches:
+        for batch in slices(batches):
             for lang, text in zip(*map(pa.Array.to_pylist, batch.columns), strict=True):
                 held.setdefault(lang, []).append(text)
                 sizes[lang] = sizes.get(lang, 0) + len(text) + 1
@@ -115,11 +120,16 @@ def slots(hashes: np.ndarray) -> np.ndarray:
     return hashes >> np.uint64(64 - SLOT_BITS)
 
 
-def phrase_rows(chunks: DataFrame, scan: int, shards: int, since_words, since_pairs) -> DataFrame:
+def phrase_rows(chunks: DataFrame, scan: int, shards: int, tables) -> DataFrame:
     """Each chunk's active phrases of two and three words with their number in it; ``since`` is
-    the scan after which the phrase was activated."""
+    the scan after which the phrase was activated. ``tables`` are the compressed activation
+    tables of words and pairs, as a broadcast."""
+
+    def rows(words: list[np.ndarray], since: np.ndarray, due: np.ndarray, ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for group in range(COUNTED_GROUPS):  # by the first word, so that a phrase is in one group only
+            yield group_rows(words, since, due & (words[0] % COUNTED_GROUPS == group), ids)
 
-    def rows(words: list[np.ndarray], since: np.ndarray, due: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    def group_rows(words: list[np.ndarray], since: np.ndarray, due: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
         words, since = [codes[due] for codes in words], since[due]
         keys = words[0].astype(np.uint64)
         for codes in words[1:]:
@@ -131,7 +141,7 @@ def phrase_rows(chunks: DataFrame, scan: int, shards: int, since_words, since_pa
              pa.array(counts)], names=["first", "second", "third", "since", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_table, pair_table = since_words.value, since_pairs.value
+        word_table, pair_table = (np.frombuffer(zlib.decompress(table), np.uint8) for table in tables.value)
         for batch in batches:
             for row in range(batch.num_rows):
                 ids, codes = (column[row].as_buffer() for column in batch.columns)
@@ -141,12 +151,16 @@ def phrase_rows(chunks: DataFrame, scan: int, shards: int, since_words, since_pa
                 active[0] = 0
                 active = active[codes]
                 both = (active[:-1] > 0) & (active[1:] > 0)
-                since = np.maximum(active[:-1], active[1:])
-                yield rows([codes[:-1], codes[1:]], since, both & (scan - since.astype(int) <= shards), ids)
-                pairs = np.where(both, pair_table[slots(pair_hash(ids[codes[:-1]], ids[codes[1:]]))], 0)
-                since = np.maximum(pairs[:-1], pairs[1:])
-                due = (pairs[:-1] > 0) & (pairs[1:] > 0) & (scan - since.astype(int) <= shards)
-                yield rows([codes[:-2], codes[1:-1], codes[2:]], since, due, ids)
+                since = np.maximum(active[:-1], active[1:]).astype(np.int16)
+                yield from rows([codes[:-1], codes[1:]], since, both & (scan - since <= shards), ids)
+                pairs = np.zeros(len(both), np.uint8)
+                for low in range(0, len(both), STRETCH):
+                    near = ids[codes[low:low + STRETCH + 1]]
+                    pairs[low:low + STRETCH] = pair_table[slots(pair_hash(near[:-1], near[1:]))]
+                pairs[~both] = 0
+                since = np.maximum(pairs[:-1], pairs[1:]).astype(np.int16)
+                due = (pairs[:-1] > 0) & (pairs[1:] > 0) & (scan - since <= shards)
+                yield from rows([codes[:-2], codes[1:-1], codes[2:]], since, due, ids)
 
     return chunks.select("ids", "codes").mapInArrow(count, PHRASES)
 
@@ -186,11 +200,14 @@ def count_phrases(chunks: DataFrame, shards: int, least: int) -> tuple[DataFrame
     while scan < shards or max(since_words.max(), since_pairs.max()) + shards > scan:
         shard, scan = chunks.filter(F.col("shard") == scan % shards), scan + 1
         if scan > 1:
-            counted = phrase_rows(shard, scan, shards, context.broadcast(since_words), context.broadcast(since_pairs))
+            # A broadcast lies on the disks of the driver and of every executor until it is destroyed.
+            tables = context.broadcast([zlib.compress(table, 1) for table in (since_words, since_pairs)])
+            counted = phrase_rows(shard, scan, shards, tables)
             counted = (counted if open_ is None else counted.union(open_)).groupBy("first", "second", "third", "since").agg(
                 F.sum("n").alias("n"))
             done = F.col("since") + shards <= scan
             counted = stored(counted.filter(~done | (F.col("n") >= least)), "phrases")
+            tables.destroy()
             open_, frequent = counted.filter(~done), counted.filter(F.col("n") >= least)
             complete.append(frequent.filter(done).drop("since"))
             since_pairs = activate(since_pairs, frequent.filter("third IS NULL").select("first", "second"), scan)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,3 +71,11 @@ def test_no_task_sorts_all_phrases_of_a_language(spark):
     assert sorted((row.rank, row.phrase) for row in found.collect()) == [(i, row[1]) for i, row in enumerate(best, 1)]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Window [") == 2 and "pmod" in plan
+
+
+def test_activation_tables_leave_no_files(spark):
+    folder = Path(spark.sparkContext._temp_dir)
+    before = set(folder.iterdir())
+    docs = spark.createDataFrame([("one two three",)] * 12, "text string").withColumn("lang", F.lit("en"))
+    assert phrases(docs, least=10, top=5).count() == 1
+    assert sum(file.stat().st_size for file in set(folder.iterdir()) - before) < 1_000_000
