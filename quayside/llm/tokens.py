@@ -44,7 +44,7 @@ class WordEncoder(dict):
         texts = pc.replace_substring(pc.ascii_lower(texts), "\n", " ")
         split = pc.split_pattern(pc.replace_substring_regex(texts, SIGNS_AFTER_WORD, r"\1 \2\3"), " ")
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # to_pylist takes ten times as long
         if len(self) > CACHED_WORDS:
             self.clear()
         new = [word for word in words if word not in self]
