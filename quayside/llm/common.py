@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from quayside.session import run_dir
 
-CACHED_WORDS = 200_000
+#: Words whose hashes a task remembers: some 18 MB.
+CACHED_WORDS = 100_000
 #: Texts that a task takes apart at a time.
 ROWS_AT_ONCE = 500
 

@@ -53,14 +53,19 @@ def frequency_levels(docs: DataFrame, shingle: int) -> np.ndarray:
         hashes, sets, size = WordHashes(), [], 0
 
         def pack() -> pa.RecordBatch:
-            # 40 bits tell elements apart well enough for an order.
-            keys, counts = np.unique(np.concatenate(sets) >> np.uint64(24), return_counts=True)
-            ends = np.searchsorted(keys >> np.uint64(32), np.arange(PARTS + 1))
-            keys, counts = keys.astype(np.uint32), np.minimum(counts, 0xFFFF).astype(np.uint16)
-            spans = list(zip(ends, ends[1:], strict=False))
-            return pa.RecordBatch.from_pydict({
-                "part": pa.array(range(PARTS), pa.int32()), "keys": [keys[a:b].tobytes() for a, b in spans],
-                "counts": [counts[a:b].tobytes() for a, b in spans]})
+            # 40 bits tell elements apart well enough for an order. They are sorted in place and
+            # counted part by part, so that few copies of them are held.
+            elements = np.concatenate(sets)
+            sets.clear()
+            elements >>= np.uint64(24)
+            elements.sort()
+            ends = np.searchsorted(elements, np.arange(PARTS + 1, dtype=np.uint64) << np.uint64(32))
+            keys, counts = [], []
+            for low, high in zip(ends, ends[1:], strict=False):
+                own, held = np.unique(elements[low:high].astype(np.uint32), return_counts=True)
+                keys.append(own.tobytes())
+                counts.append(np.minimum(held, 0xFFFF).astype(np.uint16).tobytes())
+            return pa.RecordBatch.from_pydict({"part": pa.array(range(PARTS), pa.int32()), "keys": keys, "counts": counts})
 
         for batch in slices(batches):
             for text in batch.column(0).to_pylist():
@@ -68,7 +73,7 @@ def frequency_levels(docs: DataFrame, shingle: int) -> np.ndarray:
                 size += len(sets[-1])
                 if size >= BATCH_ELEMENTS:
                     yield pack()
-                    sets, size = [], 0
+                    size = 0
         if sets:
             yield pack()
 
