@@ -158,17 +158,10 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, width: int = CLASS_
     """
     spark, columns = pieces.sparkSession, pieces.columns
 
-    def number(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = np.zeros(capacity // width + 1, np.int64)
-        for frame in frames:
-            kind = frame["_class"].to_numpy()
-            frame["_rank"] = frame.groupby("_class").cumcount().to_numpy() + seen[kind]
-            seen += np.bincount(kind, minlength=len(seen))
-            yield frame
-
-    sized = (pieces.withColumn("_class", F.ceil(F.col("length") / width).cast("int"))
-             .withColumn("_part", F.spark_partition_id()).withColumn("_rank", F.lit(0).cast("long")))
-    sized = stored(sized.mapInPandas(number, sized.schema), "pieces")
+    # Spark numbers the rows: a Python function here would run beside the one that made the pieces,
+    # and executors would keep twice as many Python workers, each with its own caches.
+    sized = stored(pieces.withColumn("_class", F.ceil(F.col("length") / width).cast("int"))
+                   .withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id()), "pieces")
     counts = sized.groupBy("_part", "_class").agg(F.count("*").alias("n"))
     before = counts.select("_part", "_class", (F.sum("n").over(
         Window.partitionBy("_class").orderBy("_part")) - F.col("n")).alias("_before"))
@@ -188,7 +181,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, width: int = CLASS_
             yield frame[columns].assign(sequence_id=sequence, _slot=slot)
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    placed = (sized.join(before, ["_part", "_class"])
+    ranked = sized.withColumn("_rank", F.row_number().over(Window.partitionBy("_part", "_class").orderBy("_row")) - 1)
+    placed = (ranked.join(before, ["_part", "_class"])
               .mapInPandas(assign, f"{fields}, sequence_id long, _slot long"))
     return placed.withColumn("offset", F.coalesce(F.sum("length").over(
         Window.partitionBy("sequence_id").orderBy("_slot")

@@ -1,10 +1,14 @@
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from quayside.llm import pattern_packing
+from quayside.llm.common import stored
 from quayside.llm.pattern_packing import cutting_patterns, pack, token_pieces
 
 
@@ -57,3 +61,16 @@ def test_small_inputs(spark, lengths):
     rows = pack(pieces, capacity=256, width=8).collect()
     assert len(rows) == len(lengths)
     assert check_sequences(rows, 256) == -(-sum(lengths) // 256)
+
+
+def test_pieces_pass_one_python_function_before_they_are_stored(spark, odd_documents, tokenizer_file, monkeypatch):
+    plans = []
+
+    def seen(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, label)
+
+    monkeypatch.setattr(pattern_packing, "stored", seen)
+    rows = pack(token_pieces(odd_documents, tokenizer_file, end_id=1, capacity=64), capacity=64).collect()
+    check_sequences(rows, 64)
+    assert [len(re.findall("MapIn(?:Arrow|Pandas)", plan)) for plan in plans] == [1]
