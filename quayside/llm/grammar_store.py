@@ -38,32 +38,45 @@ BLOCKS = ("shard int, block int, n_ids long, doc_ids array<bigint>, doc_lengths
 def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
     """The first rule's symbol, the rules (pairs of symbols) and the shortened sequence.
 
-    Each round counts all neighbouring pairs and replaces the most frequent ones
-    together; where occurrences overlap, every other one is replaced.
+    Each round counts neighbouring pairs and replaces the most frequent ones together;
+    where occurrences overlap, every other one is replaced. A pair that was rare once stays
+    rare, so later rounds count only pairs that were frequent or that hold a new symbol.
     """
     first = int(ids.max()) + 1 if len(ids) else 0
     sequence, rules = ids.astype(np.uint64), [np.empty((0, 2), np.uint32)]
-    symbol = first
+    symbol, spread = first, np.uint64(0x9E3779B97F4A7C15)
+    at = np.arange(max(0, len(ids) - 1))  # where the pairs to count begin
     for _ in range(ROUNDS):
-        keys = (sequence[:-1] << np.uint64(32)) | sequence[1:]
+        keys = (sequence[at] << np.uint64(32)) | sequence[at + 1]
         ordered = np.sort(keys)
         starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][:len(ordered)])
         counts = np.diff(np.r_[starts, len(ordered)])
         often = np.flatnonzero(counts >= LEAST_COUNT)
         if not len(often):
             break
+        hashes = keys * spread
+        frequent = np.zeros(1 << 20, bool)
+        frequent[(ordered[starts[often]] * spread) >> np.uint64(44)] = True
         often = often[np.argsort(-counts[often], kind="stable")[:PAIRS_PER_ROUND]]
         pairs = np.sort(ordered[starts[often]])
-        slots = np.zeros(1 << 16, np.int64)
-        spread = np.uint64(0x9E3779B97F4A7C15)
+        slots = np.zeros(1 << 16, np.uint16)
         slots[(pairs * spread) >> np.uint64(48)] = np.arange(len(pairs))
-        rule = slots[(keys * spread) >> np.uint64(48)]
-        found = np.flatnonzero(pairs[rule] == keys)
+        rule = slots[hashes >> np.uint64(48)]
+        match = np.flatnonzero(pairs[rule] == keys)
+        found, rule = at[match], rule[match]
         run_start = np.r_[True, np.diff(found) != 1][:len(found)]
         place = np.arange(len(found))
-        found = found[(place - np.maximum.accumulate(np.where(run_start, place, 0))) % 2 == 0]
-        sequence[found] = np.uint64(symbol) + rule[found].astype(np.uint64)
-        sequence = np.delete(sequence, found + 1)
+        chosen = (place - np.maximum.accumulate(np.where(run_start, place, 0))) % 2 == 0
+        found = found[chosen]
+        sequence[found] = np.uint64(symbol) + rule[chosen].astype(np.uint64)
+        count = np.zeros(len(sequence), bool)
+        count[at[frequent[hashes >> np.uint64(44)]]] = True
+        count[found] = True
+        kept = np.ones(len(sequence), bool)
+        kept[found + 1] = False
+        sequence, count = sequence[kept], count[kept]
+        count[:-1] |= sequence[1:] >= symbol
+        at = np.flatnonzero(count[:-1])
         rules.append(np.stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)], 1)
                      .astype(np.uint32))
         symbol += len(pairs)
@@ -94,6 +107,18 @@ def expand(sequence: np.ndarray, first_rule: int, rules: np.ndarray) -> np.ndarr
     return sequence
 
 
+def expand_all(sequence: np.ndarray, first_rule: int, rules: np.ndarray, expansions: np.ndarray) -> np.ndarray:
+    """The same for a long run: every rule is expanded once and its ids are copied to each use.
+    ``expansions`` are the rules' ``expansion_lengths``."""
+    table = np.r_[np.arange(first_rule, dtype=np.uint32),
+                  expand(np.arange(first_rule, first_rule + len(rules), dtype=np.uint32), first_rule, rules)]
+    lengths = np.r_[np.ones(first_rule, np.int64), expansions]
+    starts = (np.cumsum(lengths) - lengths)[sequence]
+    lengths = lengths[sequence]
+    ends = np.cumsum(lengths)
+    return table[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+
+
 def read_ids(block: dict, start: int, stop: int) -> np.ndarray:
     """Ids ``start`` to ``stop`` of a stored block, expanding only the symbols over them."""
     sequence = np.frombuffer(block["sequence"], "<u4")
@@ -105,7 +130,9 @@ def read_ids(block: dict, start: int, stop: int) -> np.ndarray:
     ends = np.cumsum(lengths)
     low, high = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
     before = ends[low - 1] if low else 0
-    return expand(sequence[low:high], first, rules)[start - before:stop - before]
+    ids = (expand_all(sequence[low:high], first, rules, expansions) if high - low > len(rules)
+           else expand(sequence[low:high], first, rules))
+    return ids[start - before:stop - before]
 
 
 def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,

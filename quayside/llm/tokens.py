@@ -16,6 +16,8 @@ GROUP = 1000
 #: Signs at the end of a word that ends with a letter or digit have ids of their own. In lower
 #: case, U+0130 ends with an accent, which goes with the signs.
 SIGNS_AFTER_WORD = r"([^\PL\x{130}]|\pN)([,.;:!?]+)( |$)"
+#: Stands between words that are encoded in one call; texts hardly ever hold it.
+SEPARATOR = "\x01"
 
 
 def plain(word: str) -> bool:
@@ -32,10 +34,12 @@ class WordEncoder(dict):
     """
 
     def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.normalizer, self.unchanged = self.tokenizer.normalizer, normalizers.Sequence([])
+        self.separator = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
         vocabulary, suffix = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
@@ -48,8 +52,14 @@ class WordEncoder(dict):
         if len(self) > CACHED_WORDS:
             self.clear()
         new = [word for word in words if word not in self]
+        if self.normalizer is not None:
+            self.tokenizer.normalizer = self.unchanged  # lower-case ASCII letters need no change
+        self.learn_plain([word for word in new if word.isascii() and word.isalpha()])
+        if self.normalizer is not None:
+            self.tokenizer.normalizer = self.normalizer
+        new = [word for word in new if word not in self]
         self.learn_plain([word for word in new if plain(word)])
-        self.learn_alone([word for word in new if word not in self])
+        self.learn_apart([word for word in new if word not in self])
         ids = pa.array(map(self.__getitem__, words), pa.large_binary(), size=len(words)).take(coded.indices)
         _, ends, joined = ids.buffers()
         words_before = np.r_[0, np.cumsum(pc.list_value_length(split).to_numpy())]
@@ -70,6 +80,21 @@ class WordEncoder(dict):
             for word, low, high in zip(group, bounds, bounds[1:], strict=False):
                 self[word] = joined[low:high]
 
+    def learn_apart(self, words: list[str]) -> None:
+        """Add words of any kind, many to a call, with a separator between them."""
+        groups = [words[low:low + GROUP] for low in range(0, len(words), GROUP)]
+        for group, encoding in zip(groups, self.tokenizer.encode_batch_fast(
+                list(map(f" {SEPARATOR} ".join, groups)), add_special_tokens=False), strict=True):
+            ids = np.array(encoding.ids, "<u4")
+            ends = np.flatnonzero(ids == self.separator[0]) if len(self.separator) == 1 else []
+            if len(ends) != len(group) - 1:  # a word holds the separator, or it has no id of its own
+                self.learn_alone(group)
+                continue
+            joined, low = ids.tobytes(), 0
+            for word, end in zip(group, [*(4 * ends).tolist(), len(joined)], strict=True):
+                self[word] = joined[low:end]
+                low = end + 4
+
     def learn_alone(self, words: list[str]) -> None:
         for word, encoding in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
             self[word] = np.array(encoding.ids, "<u4").tobytes()

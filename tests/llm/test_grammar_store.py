@@ -30,6 +30,19 @@ def test_repeats_compress():
     assert len(sequence) + 2 * len(rules) < len(ids) / 20
 
 
+def test_later_rounds_count_only_what_may_have_become_frequent(monkeypatch):
+    ids = np.random.default_rng(1).zipf(1.3, 50_000).clip(max=40_000).astype(np.uint32)
+    sort, sizes = np.sort, []
+    monkeypatch.setattr(np, "sort", lambda values: sizes.append(len(values)) or sort(values))
+    first, rules, sequence = compress(ids)
+    assert sum(sizes) < 2 * len(ids)
+    block = {"first_rule": first, "rules": rules.tobytes(), "sequence": sequence.tobytes(),
+             "expansions": expansion_lengths(first, rules).tobytes()}
+    assert len(sequence) > len(rules)
+    assert read_ids(block, 0, len(ids)).tolist() == ids.tolist()
+    assert read_ids(block, 3, len(ids) - 5).tolist() == ids[3:-5].tolist()
+
+
 def test_store_holds_the_tokenizers_ids(spark, odd_documents, tokenizer_file):
     path = run_dir(spark, "store-test")
     write_store(odd_documents, path, tokenizer_file, end_id=2, block_ids=500)

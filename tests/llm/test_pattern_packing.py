@@ -3,6 +3,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -10,6 +11,7 @@ from tokenizers import Tokenizer
 from quayside.llm import pattern_packing
 from quayside.llm.common import stored
 from quayside.llm.pattern_packing import cutting_patterns, pack, token_pieces
+from quayside.llm.tokens import WordEncoder
 
 
 def check_sequences(rows, capacity):
@@ -46,6 +48,16 @@ def test_pieces_hold_the_tokenizers_ids(spark, odd_documents, tokenizer_file):
         assert all(r.doc_tokens == len(ids) and len(r.ids) == 4 * r.length for r in own)
 
 
+def test_words_encoded_together_have_the_ids_of_words_alone(tokenizer_file):
+    # Made-up texts: some hold the sign that separates words in a call.
+    texts = ["a\x01b c 42", "\x01", "x \x01 y\x01", "", " ", "\t", "É é \u0301a I'S 5's ok\x85so", "İx ΣΑΣ. １２ a-b"]
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    for some in (texts, [text for text in texts if "\x01" not in text]):
+        found = WordEncoder(tokenizer_file).encode(pa.array(some))
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [
+            tokenizer.encode(text, add_special_tokens=False).ids for text in some]
+
+
 def test_packing_keeps_every_piece_once(spark):
     pieces = spark.range(20_000, numPartitions=5).select(
         "id", (F.pmod(F.xxhash64("id"), F.lit(256)) + 1).alias("length"), F.lit("x").alias("offset_"))
