@@ -11,7 +11,10 @@ sets have to do with each other:
 - Every list has a pivot, with which all others are compared first. What is then linked
   needs no further comparison, since links carry over. For the remaining pairs the answers
   follow from the pivot's: Jaccard distances obey the triangle inequality, so two sets
-  whose distances to the pivot differ too much cannot be similar. Only the rest is compared.
+  whose distances to the pivot differ too much cannot be similar.
+- Where many pairs are left, as among many near copies of one text, every set is compared
+  with one more set of another group at a time, which soon joins the groups. Only pairs of
+  different groups that remain after that are all compared.
 
 Elements are ordered by how many documents hold them, read from a table of fixed size.
 The order decides only how much is skipped, never the result.
@@ -37,6 +40,8 @@ from quayside.llm.components import connected_components
 PARTS = 256
 BATCH_ELEMENTS = 1_500_000
 BITS = 1024
+#: How often groups are joined through new pivots before all remaining pairs are compared.
+MOST_TURNS = 10
 
 
 def shingles(text: bytes, hashes: WordHashes, size: int) -> np.ndarray:
@@ -160,6 +165,40 @@ def sizes_agree(one: Column, other: Column, least: int) -> Column:
     return 100 * F.least(one, other) >= least * F.greatest(one, other)
 
 
+def still_open(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """The entries of lists that hold several groups, with their ``group`` and with the
+    group that most entries of their list are in (``main``)."""
+    entries = entries.select("element", "id", "set", "near", "distance").join(groups, "id", "left").withColumn(
+        "group", F.coalesce("component", "id")).drop("component")
+    lists = entries.groupBy("element", "group").agg(F.count("*").alias("n")).groupBy("element").agg(
+        F.max(F.struct("n", "group"))["group"].alias("main"), F.count("*").alias("groups")).filter("groups > 1")
+    return stored(entries.join(lists.drop("groups"), "element"), "open")
+
+
+def join_groups(entries: DataFrame, groups: DataFrame, texts: DataFrame, shingle: int, least: int) -> tuple[DataFrame, DataFrame]:
+    """Link sets through random pivots while lists hold many pairs of different groups that may
+    be similar; return the lists' entries and the groups after that.
+
+    Pairs compared in a turn are no more than the sets. The share of a list that may be similar to
+    its pivot tells how many such pairs the list holds, and many of them mean many new links."""
+    entries = still_open(entries, groups)
+    for turn in range(MOST_TURNS):
+        pivots = entries.groupBy("element").agg(
+            F.min_by(F.struct("id", "set", "group"), F.xxhash64("element", "id", F.lit(turn))).alias("pivot"),
+            F.count("*").alias("n"))
+        pairs = stored(entries.join(pivots, "element").filter(
+            (F.col("group") != F.col("pivot.group")) & may_be_similar(F.col("set"), F.col("pivot.set"), least)).groupBy(
+            F.col("id").alias("a")).agg(F.min_by("pivot.id", F.xxhash64("pivot.id", "id")).alias("b"), F.sum("n").alias("n")), "pairs")
+        if (pairs.agg(F.sum("n")).first()[0] or 0) <= 2 * entries.count():
+            break
+        links = stored(compare(pairs, texts, shingle, least).filter("linked").select("a", "b"), "answers")
+        if links.isEmpty():
+            break
+        groups = connected_components(links.union(groups))
+        entries = still_open(entries, groups)
+    return entries, groups
+
+
 def near_duplicates(docs: DataFrame, shingle: int, least: int) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id reachable by links,
     the document's own included) of every document. Documents are linked if their sets of
@@ -192,18 +231,22 @@ def near_duplicates(docs: DataFrame, shingle: int, least: int) -> DataFrame:
     mixed = open_.groupBy("element").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter(
         "low < high").select("element")
     open_ = stored(open_.join(mixed, "element", "left_semi").filter("id != pivot_id").join(described, "id")
-                   .select("element", "id", "set", "near", "group", "distance"), "open")
-    small, large = open_.filter("near").alias("small"), open_.alias("large")
-    rest = small.join(large, F.col("small.element") == F.col("large.element")).filter(
-        (F.struct("small.set.size", "small.id") < F.struct("large.set.size", "large.id"))
-        & (F.col("small.group") != F.col("large.group"))
-        & (100 * F.col("small.set.size") >= least * F.col("large.set.size"))
-        & F.coalesce(F.abs(F.col("small.distance") - F.col("large.distance")) <= 1 - least / 100 + 1e-9, F.lit(True))
-        & may_be_similar(F.col("small.set"), F.col("large.set"), least))
-    rest = rest.select(F.col("small.id").alias("a"), F.col("large.id").alias("b")).distinct()
+                   .select("element", "id", "set", "near", "distance"), "open")
+    open_, groups = join_groups(open_, groups, texts, shingle, least)
+
+    # Of two sets in different groups, one at least is outside the main group of their list.
+    one, other = open_.filter("group != main").alias("one"), open_.alias("other")
+    smaller = F.struct("one.set.size", "one.id") < F.struct("other.set.size", "other.id")
+    rest = one.join(other, F.col("one.element") == F.col("other.element")).filter(
+        (F.col("one.group") != F.col("other.group"))
+        & (smaller | (F.col("other.group") == F.col("other.main")))
+        & F.when(smaller, F.col("one.near")).otherwise(F.col("other.near"))
+        & sizes_agree(F.col("one.set.size"), F.col("other.set.size"), least)
+        & F.coalesce(F.abs(F.col("one.distance") - F.col("other.distance")) <= 1 - least / 100 + 1e-9, F.lit(True))
+        & may_be_similar(F.col("one.set"), F.col("other.set"), least))
+    rest = rest.select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")).distinct()
     more = compare(stored(rest, "rest"), texts, shingle, least)
-    links = answers.filter("linked").select("a", "b").union(more.filter("linked").select("a", "b"))
-    groups = connected_components(links)
+    groups = connected_components(more.filter("linked").select("a", "b").union(groups))
     members = equal.select("n_shingles", "print", "first_id").join(
         groups.withColumnRenamed("id", "first_id"), "first_id", "left")
     return sets.join(members, ["n_shingles", "print"], "left").select(

@@ -4,6 +4,7 @@ import random
 import re
 
 from corpus_pipeline import drop_near_duplicates
+from quayside.llm import shingle_join
 from quayside.llm.common import documents
 from quayside.llm.components import connected_components
 from quayside.llm.shingle_join import first_of_each_group, near_duplicates
@@ -61,6 +62,29 @@ def test_groups_of_made_up_copies(spark, odd_documents):
     assert check(docs, 5, 80) != found
 
 
+def test_many_near_copies_are_not_all_compared(spark, monkeypatch):
+    rng, counts, stored = random.Random(8), [], shingle_join.stored
+
+    def counted(df, label, **options):
+        table = stored(df, label, **options)
+        if label in ("pairs", "rest"):
+            counts.append(table.count())
+        return table
+
+    monkeypatch.setattr(shingle_join, "stored", counted)
+    base, frequent = ([f"{kind}{i}" for i in range(400)] for kind in "wf")
+    # Made-up copies of one text. Every run of words is also in one of the first three texts,
+    # which keep half of it each, beside half of a more frequent text, and so are similar to none.
+    rows = [(1000 + i, " ".join(frequent)) for i in range(300)]
+    rows += [(i, " ".join(base[low:low + 200] + frequent[low:low + 200])) for i, low in enumerate([0, 200, 100])]
+    for i in range(3, 103):
+        copy = list(base)
+        copy[rng.randrange(400)] = f"new{rng.randrange(9)}"
+        rows.append((i, " ".join(copy)))
+    assert len({group for _, group in check(spark.createDataFrame(rows, "doc_id long, text string")).values()}) == 5
+    assert sum(counts) < 1000
+
+
 def test_pipeline_drops_a_copy_with_a_fifth_appended(spark, small_dir):
     base = [f"w{i}" for i in range(100)]
     copy = base + [f"new{i}" for i in range(20)]  # similarity 0.828 on five words
